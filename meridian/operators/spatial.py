@@ -106,19 +106,21 @@ def within_row_radius(left: DataFrame, right: DataFrame, radius_col: str,
         schema = StructType([*left.schema.fields, *right.schema.fields,
                              StructField(distance_col, DoubleType(), True)])
         return left.sparkSession.createDataFrame([], schema)
-    widths = {lvl: cell_width(base_km * ratio ** lvl) for lvl in used}
-    lx, ly, lz = unit_vector(F.col(llat), F.col(llon))
-    width = F.element_at(F.create_map(*itertools.chain.from_iterable(
-        (F.lit(k), F.lit(v)) for k, v in widths.items())), F.col("_lvl"))
-    lhs = lhs.select("*", *[F.floor(c / width).cast("bigint").alias(n) for c, n in zip((lx, ly, lz), _CELL)])
-    rx, ry, rz = unit_vector(F.col(rlat), F.col(rlon))
-    replicas = F.explode(F.array(*[
-        F.struct(F.lit(lvl).alias("_lvl"),
-                 *[(F.floor(c / F.lit(widths[lvl])).cast("bigint") + d).alias(n)
-                   for c, n, d in zip((rx, ry, rz), _CELL, offset)])
-        for lvl in used for offset in _OFFSETS])).alias("_nb")
-    rhs = (right.where(is_located(rlat, rlon)).select(*right.columns, replicas)
-           .select(*right.columns, "_nb.*"))
+    widths = F.create_map(*itertools.chain.from_iterable(
+        (F.lit(lvl), F.lit(cell_width(base_km * ratio ** lvl))) for lvl in used))
+    lhs = lhs.select("*", *[F.floor(c / F.element_at(widths, F.col("_lvl"))).cast("bigint").alias(n)
+                            for c, n in zip(unit_vector(F.col(llat), F.col(llon)), _CELL)])
+    # Right rows: one copy per level in use, then one per neighbouring cell of that level.
+    per_level = (right.where(is_located(rlat, rlon))
+                 .select("*", F.explode(F.array(*[F.lit(lvl) for lvl in used])).alias("_lvl")))
+    own_cell = per_level.select(
+        *right.columns, "_lvl",
+        *[F.floor(c / F.element_at(widths, F.col("_lvl"))).cast("bigint").alias(n)
+          for c, n in zip(unit_vector(F.col(rlat), F.col(rlon)), _CELL)])
+    shifted = F.explode(F.array(*[
+        F.struct(*[(F.col(n) + d).alias(n) for n, d in zip(_CELL, offset)]) for offset in _OFFSETS
+    ])).alias("_nb")
+    rhs = own_cell.select(*right.columns, "_lvl", shifted).select(*right.columns, "_lvl", "_nb.*")
     distance = haversine_km(llat, llon, rlat, rlon)
     return (lhs.join(rhs, ["_lvl", *_CELL])
             .select(*left.columns, *right.columns, distance.alias(distance_col))
@@ -190,7 +192,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
         small = (small.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"))
                  .where(F.col("u") != F.col("v")).distinct())
         small = cut_lineage(small)
-        signature = small.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v"))).first()
+        signature = small.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if signature == previous:
             e = small
             break
