@@ -22,15 +22,19 @@ from meridian.sources.tables import read_table
 
 PRICE = "representative_nightly_price"
 
-# Closure pairs and subtree medians (``rolled``) of every ancestor id.
-ROLLED_SQL = f"""{PLACE_PREFIX_SQL},
+def rolled_sql(hotel: str = "hotel") -> str:
+    """Closure pairs and subtree medians (``rolled``) of every ancestor id, over a hotel relation."""
+    return f"""{PLACE_PREFIX_SQL},
 closure AS (SELECT DISTINCT place_id, unnest(p) AS parent_place_id FROM prefixes),
 rolled AS (
   SELECT c.parent_place_id AS place_id, median(h.nightly_price) AS price
-  FROM closure c LEFT JOIN hotel h ON h.place_id = c.place_id GROUP BY 1)"""
+  FROM closure c LEFT JOIN {hotel} h ON h.place_id = c.place_id GROUP BY 1)"""
 
-# Located medians and every in-range (recipient row, donor row) pair at 10 km.
-NEAR_PAIRS_SQL = f"""{ROLLED_SQL},
+
+def near_pairs_sql(hotel: str = "hotel") -> str:
+    """Located medians, every (recipient row, donor row) pair, 10 km neighbour medians (``near``)
+    and the enriched prices (``enriched``)."""
+    return f"""{rolled_sql(hotel)},
 located AS (SELECT r.place_id, r.price, pl.latitude, pl.longitude FROM rolled r JOIN place pl USING (place_id)),
 pairs AS (
   SELECT u.place_id AS unfilled_place_id, d.place_id AS donor_place_id, d.price AS donor_price,
@@ -43,6 +47,11 @@ near AS (SELECT unfilled_place_id AS place_id, median(donor_price) AS price
 enriched AS (SELECT place_id, coalesce(rolled.price, near.price) AS price
              FROM rolled LEFT JOIN near USING (place_id))"""
 
+
+ROLLED_SQL = rolled_sql()
+
+NEAR_PAIRS_SQL = near_pairs_sql()
+
 SUBTREE_MEDIAN_SQL = f"WITH {ROLLED_SQL} SELECT place_id, price AS representative_nightly_price FROM rolled"
 
 ENRICHED_PLACE_SQL = f"WITH {NEAR_PAIRS_SQL} SELECT place_id, price AS representative_nightly_price FROM enriched"

@@ -80,8 +80,12 @@ class FileTable:
         return reader.parquet(*folders)
 
     # -- writes ---------------------------------------------------------
-    def _write(self, df: DataFrame, keep: list[str], partition_by=None) -> str:
-        version = _new_version()
+    def has_token(self, token: str) -> bool:
+        """Whether a version written with this idempotency token is published."""
+        return any(v.endswith(f"-{token}") for v in self.versions())
+
+    def _write(self, df: DataFrame, keep: list[str], partition_by=None, token: str | None = None) -> str:
+        version = _new_version() + (f"-{token}" if token else "")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -90,19 +94,23 @@ class FileTable:
         fs.write_text_atomic(self.spark, f"{self._manifest_dir()}/{version}", "\n".join(names) + "\n")
         return version
 
-    def replace(self, df: DataFrame, partition_by=None) -> str:
+    def replace(self, df: DataFrame, partition_by=None, token: str | None = None) -> str:
         """Publish ``df`` as the whole table."""
-        return self._write(df, [], partition_by)
+        return self._write(df, [], partition_by, token)
 
-    def append(self, batch: DataFrame) -> str:
+    def append(self, batch: DataFrame, token: str | None = None) -> str | None:
         """Add the batch as a new data folder; existing files are referenced, not copied.
 
-        Creates the table when it is missing.
+        Creates the table when it is missing.  With a ``token`` (such as a
+        stream's batch id) a batch already published under it is skipped, so
+        a replayed micro-batch is not added twice.
         """
+        if token is not None and self.has_token(token):
+            return None
         if not self.exists():
-            return self.replace(batch)
+            return self.replace(batch, token=token)
         current = self.read()
-        return self._write(batch.select(*current.columns), self.folders())
+        return self._write(batch.select(*current.columns), self.folders(), token=token)
 
     def upsert(self, batch: DataFrame, keys) -> str:
         """Rewrite the table as the upsert of ``batch`` on ``keys`` and publish it."""
