@@ -342,3 +342,21 @@ def country_top_cities(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
     return (pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .select(F.col("parent_place_id").alias("country_id"), F.col("rank").cast("int"),
                     F.col("place_id").alias("city_id"), PRICE))
+
+
+def _model(spark: SparkSession, data_dir: str):
+    from meridian.operators.model import predict_prices
+    place = read_table(spark, data_dir, "place")
+    stages = enrichment_stages(place, read_table(spark, data_dir, "hotel"))
+    labels = stages.medians.select("place_id", F.col(PRICE).alias("label"))
+    return predict_prices(place, labels)
+
+
+def place_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price predicted for every place from its type, category, group and location."""
+    return _model(spark, data_dir)[0]
+
+
+def place_price_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out error of the price model beside the per-type median baseline."""
+    return _model(spark, data_dir)[1]
