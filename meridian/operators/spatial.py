@@ -29,6 +29,8 @@ from meridian.functions.geo import EARTH_RADIUS_KM, chord_for_km, haversine_km,
 from meridian.session import cut_lineage
 
 _CELL = ("_gx", "_gy", "_gz")
+_UNIT = ("_ux", "_uy", "_uz")
+_RUNIT = ("_vx", "_vy", "_vz")
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
 
@@ -37,24 +39,30 @@ def cell_width(radius_km: float) -> float:
     return max(chord_for_km(radius_km) * (1.0 + 1e-9), 1e-12)
 
 
-def _cells(lat: Column, lon: Column, width: float) -> list[Column]:
-    return [F.floor(c / F.lit(width)).cast("bigint") for c in unit_vector(lat, lon)]
+def with_cell(df: DataFrame, lat: str, lon: str, radius_km: float, unit=_UNIT) -> DataFrame:
+    """Located rows of ``df`` with their point on the unit sphere and grid cell for ``radius_km``."""
+    width = cell_width(radius_km)
+    located = df.where(is_located(lat, lon)).select(
+        "*", *[c.alias(n) for c, n in zip(unit_vector(F.col(lat), F.col(lon)), unit)])
+    return located.select("*", *[F.floor(F.col(u) / F.lit(width)).cast("bigint").alias(n)
+                                 for u, n in zip(unit, _CELL)])
 
 
-def with_cell(df: DataFrame, lat: str, lon: str, radius_km: float) -> DataFrame:
-    """Located rows of ``df`` with their grid cell for ``radius_km``."""
-    cells = _cells(F.col(lat), F.col(lon), cell_width(radius_km))
-    return (df.where(is_located(lat, lon))
-            .select("*", *[c.alias(n) for c, n in zip(cells, _CELL)]))
-
-
-def with_neighbour_cells(df: DataFrame, lat: str, lon: str, radius_km: float) -> DataFrame:
+def with_neighbour_cells(df: DataFrame, lat: str, lon: str, radius_km: float, unit=_RUNIT) -> DataFrame:
     """Located rows of ``df`` replicated into the 27 cells around their own."""
-    base = with_cell(df, lat, lon, radius_km)
+    base = with_cell(df, lat, lon, radius_km, unit)
+    keep = [*df.columns, *unit]
     shifted = F.explode(F.array(*[
         F.struct(*[(F.col(n) + d).alias(n) for n, d in zip(_CELL, offset)]) for offset in _OFFSETS
     ])).alias("_nb")
-    return base.select(*df.columns, shifted).select(*df.columns, *[F.col(f"_nb.{n}").alias(n) for n in _CELL])
+    return base.select(*keep, shifted).select(*keep, *[F.col(f"_nb.{n}").alias(n) for n in _CELL])
+
+
+def _chord_within(width: Column | float) -> Column:
+    """Cheap pre-check: the straight-line distance of the two unit vectors is within ``width``."""
+    sq = sum(((F.col(a) - F.col(b)) * (F.col(a) - F.col(b)) for a, b in zip(_UNIT, _RUNIT)), F.lit(0.0))
+    width = width if isinstance(width, Column) else F.lit(width)
+    return sq <= width * width
 
 
 def within_radius(left: DataFrame, right: DataFrame, radius_km: float,
@@ -64,13 +72,16 @@ def within_radius(left: DataFrame, right: DataFrame, radius_km: float,
 
     Column names of the two sides must not overlap.  Rows with a missing or
     non-finite coordinate match nothing.  Duplicate rows on either side give
-    duplicate pairs.
+    duplicate pairs.  Candidates sharing a cell are first screened by the
+    chord between their unit vectors, and only survivors get the exact
+    haversine test.
     """
     (llat, llon), (rlat, rlon) = left_coords, right_coords
     lhs = with_cell(left, llat, llon, radius_km)
     rhs = with_neighbour_cells(right, rlat, rlon, radius_km)
     distance = haversine_km(llat, llon, rlat, rlon)
     return (lhs.join(rhs, list(_CELL))
+            .where(_chord_within(cell_width(radius_km)))
             .select(*left.columns, *right.columns, distance.alias(distance_col))
             .where(F.col(distance_col) <= F.lit(float(radius_km))))
 
@@ -108,28 +119,31 @@ def within_row_radius(left: DataFrame, right: DataFrame, radius_col: str,
         return left.sparkSession.createDataFrame([], schema)
     widths = F.create_map(*itertools.chain.from_iterable(
         (F.lit(lvl), F.lit(cell_width(base_km * ratio ** lvl))) for lvl in used))
-    lhs = lhs.select("*", *[F.floor(c / F.element_at(widths, F.col("_lvl"))).cast("bigint").alias(n)
-                            for c, n in zip(unit_vector(F.col(llat), F.col(llon)), _CELL)])
+    lhs = lhs.select("*", *[c.alias(n) for c, n in zip(unit_vector(F.col(llat), F.col(llon)), _UNIT)])
+    lhs = lhs.select("*", *[F.floor(F.col(u) / F.element_at(widths, F.col("_lvl"))).cast("bigint").alias(n)
+                            for u, n in zip(_UNIT, _CELL)])
     # Right rows: one copy per level in use, then one per neighbouring cell of that level.
+    keep = [*right.columns, *_RUNIT, "_lvl"]
     per_level = (right.where(is_located(rlat, rlon))
+                 .select("*", *[c.alias(n) for c, n in zip(unit_vector(F.col(rlat), F.col(rlon)), _RUNIT)])
                  .select("*", F.explode(F.array(*[F.lit(lvl) for lvl in used])).alias("_lvl")))
     own_cell = per_level.select(
-        *right.columns, "_lvl",
-        *[F.floor(c / F.element_at(widths, F.col("_lvl"))).cast("bigint").alias(n)
-          for c, n in zip(unit_vector(F.col(rlat), F.col(rlon)), _CELL)])
+        *keep, *[F.floor(F.col(u) / F.element_at(widths, F.col("_lvl"))).cast("bigint").alias(n)
+                 for u, n in zip(_RUNIT, _CELL)])
     shifted = F.explode(F.array(*[
         F.struct(*[(F.col(n) + d).alias(n) for n, d in zip(_CELL, offset)]) for offset in _OFFSETS
     ])).alias("_nb")
-    rhs = own_cell.select(*right.columns, "_lvl", shifted).select(*right.columns, "_lvl", "_nb.*")
+    rhs = own_cell.select(*keep, shifted).select(*keep, "_nb.*")
     distance = haversine_km(llat, llon, rlat, rlon)
     return (lhs.join(rhs, ["_lvl", *_CELL])
+            .where(_chord_within(F.element_at(widths, F.col("_lvl"))))
             .select(*left.columns, *right.columns, distance.alias(distance_col))
             .where(F.col(distance_col) <= r))
 
 
 def nearest_within(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                    max_km: float, k: int, left_coords: tuple[str, str],
-                   right_coords: tuple[str, str], levels: tuple[float, ...] = (1 / 64, 1 / 16, 1 / 4, 1.0),
+                   right_coords: tuple[str, str], levels: tuple[float, ...] = (1 / 16, 1 / 4, 1.0),
                    exclude_self: bool = False, distance_col: str = "distance_km",
                    rank_col: str = "rank") -> DataFrame:
     """The ``k`` nearest right keys within ``max_km`` of every left key.
@@ -148,16 +162,19 @@ def nearest_within(left: DataFrame, right: DataFrame, left_key: str, right_key:
         pairs = within_radius(pending, right, radius, left_coords, right_coords, distance_col)
         if exclude_self:
             pairs = pairs.where(F.col(left_key) != F.col(right_key))
+        # Least distance per (left, right) key, then the k best per left key; the
+        # rank filter lets Spark keep only k rows per key before the shuffle.
         best = (pairs.groupBy(left_key, right_key).agg(F.min(distance_col).alias(distance_col))
                 .withColumn(rank_col, F.row_number().over(order))
-                .where(F.col(rank_col) <= k))
-        last = i == len(radii) - 1
-        if not last:
-            done_keys = best.where(F.col(rank_col) == k).select(left_key)
-            best = cut_lineage(best.join(done_keys, left_key, "left_semi"))
-            pending = cut_lineage(pending.join(done_keys, left_key, "left_anti"))
-        results.append(best.select(left_key, F.col(rank_col).cast("int").alias(rank_col),
-                                   right_key, distance_col))
+                .where(F.col(rank_col) <= k)
+                .select(left_key, F.col(rank_col).cast("int").alias(rank_col), right_key, distance_col))
+        if i == len(radii) - 1:
+            results.append(best)
+            break
+        best = cut_lineage(best)
+        done_keys = best.where(F.col(rank_col) == k).select(left_key)
+        results.append(best.join(done_keys, left_key, "left_semi"))
+        pending = cut_lineage(pending.join(done_keys, left_key, "left_anti"))
     out = results[0]
     for part in results[1:]:
         out = out.unionByName(part)

@@ -29,6 +29,7 @@ from meridian.operators.impute import (DEFAULT_RADIUS_KM, attach_coordinates, fa
                                        fill_audit, neighbour_median)
 from meridian.operators.rollup import subtree_median
 from meridian.operators.warehouse import batch_load_time, stamp
+from meridian.session import cut_lineage
 from meridian.sources.files import FileTable
 from meridian.sources.tables import WAREHOUSE_SCHEMA, read_table
 
@@ -48,9 +49,19 @@ class Stages:
 
 
 def enrichment_stages(place: DataFrame, hotel: DataFrame,
-                      radius_km: float = DEFAULT_RADIUS_KM) -> Stages:
+                      radius_km: float = DEFAULT_RADIUS_KM, materialize: bool = True) -> Stages:
+    """Build every stage of the enrichment.
+
+    The subtree medians (one row per node, small next to the hotel facts) are
+    read three times: for donors, for recipients and for the final fill.
+    With ``materialize`` they are computed once and checkpointed to the
+    shared checkpoint folder, so the hotel join runs once and a lost executor
+    never re-runs it.
+    """
     closure = ancestor_closure(place)
     medians = subtree_median(closure, hotel)
+    if materialize:
+        medians = cut_lineage(medians)
     located = attach_coordinates(medians, place)
     neighbours = neighbour_median(located, radius_km)
     return Stages(closure, medians, located, neighbours, fallback_fill(medians, neighbours))
