@@ -14,6 +14,7 @@ prunes columns at the scan and shuffles on the join and grouping keys.
 Run it as::
 
     python -m meridian.plans.enrichment --source DIR --table PATH [--radius 10] [--append]
+    python -m meridian.plans.enrichment --source-jdbc URL --sink-jdbc URL [--sink-table NAME] ...
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ def enrich_places(place: DataFrame, hotel: DataFrame, radius_km: float = DEFAULT
 
 
 def load_batch(enriched: DataFrame, table: FileTable, mode: str = "upsert") -> str:
-    """Stamp the batch with one load time and upsert or append it; returns the version."""
+    """Stamp the batch with one load time and upsert or append it into a file table."""
     current = table.read() if table.exists() else None
     batch = stamp(enriched, batch_load_time(current))
     if mode == "upsert":
@@ -83,30 +84,58 @@ def load_batch(enriched: DataFrame, table: FileTable, mode: str = "upsert") -> s
     raise ValueError(f"unknown load mode {mode!r}")
 
 
+def run_job(source, sink, radius_km: float = DEFAULT_RADIUS_KM, mode: str = "upsert"):
+    """Read place and hotel from ``source``, enrich, and load the rows into ``sink``.
+
+    ``source`` has ``read(name)`` and ``sink`` has ``load(batch, keys, mode)``
+    (see ``meridian.sources.endpoints``).  A non-integer path token fails the
+    run before anything is published.
+    """
+    enriched = enrich_places(source.read("place"), source.read("hotel"), radius_km)
+    return sink.load(enriched, ["place_id"], mode)
+
+
 def run_enrichment(spark: SparkSession, source_dir: str, table_location: str,
                    radius_km: float = DEFAULT_RADIUS_KM, mode: str = "upsert") -> FileTable:
-    """Read place and hotel with declared schemas, enrich, and load the warehouse table.
+    """The job from a folder of Parquet tables into a versioned file table."""
+    from meridian.sources.endpoints import FileTableSink, ParquetSource
+    sink = FileTableSink(spark, table_location)
+    run_job(ParquetSource(spark, source_dir), sink, radius_km, mode)
+    return sink.table
 
-    A non-integer path token fails the run before anything is published.
-    """
-    place = read_table(spark, source_dir, "place")
-    hotel = read_table(spark, source_dir, "hotel")
-    table = FileTable(spark, table_location, WAREHOUSE_SCHEMA)
-    load_batch(enrich_places(place, hotel, radius_km), table, mode)
-    return table
+
+def _connection(url: str, user: str | None, password_file: str | None):
+    from meridian.sources.jdbc import Connection
+    password = None
+    if password_file:
+        with open(password_file, encoding="utf-8") as fh:
+            password = fh.read().strip()
+    return Connection(url=url, user=user, password=password)
 
 
 def main(argv=None) -> int:
-    parser = argparse.ArgumentParser(description=__doc__.split("\n\n")[0])
-    parser.add_argument("--source", required=True, help="folder holding place.parquet and hotel.parquet")
-    parser.add_argument("--table", required=True, help="location of the warehouse table")
+    parser = argparse.ArgumentParser(description="Give every place a representative nightly price and load it.")
+    src = parser.add_mutually_exclusive_group(required=True)
+    src.add_argument("--source", help="folder holding place.parquet and hotel.parquet")
+    src.add_argument("--source-jdbc", help="JDBC URL of the operational database")
+    dst = parser.add_mutually_exclusive_group(required=True)
+    dst.add_argument("--table", help="location of the versioned warehouse table")
+    dst.add_argument("--sink-jdbc", help="JDBC URL of the warehouse database")
+    parser.add_argument("--sink-table", default="warehouse_place_price", help="table name for --sink-jdbc")
+    parser.add_argument("--jdbc-user")
+    parser.add_argument("--jdbc-password-file", help="file holding the database password")
     parser.add_argument("--radius", type=float, default=DEFAULT_RADIUS_KM, help="neighbour radius in km")
     parser.add_argument("--append", action="store_true", help="append instead of upserting on place_id")
     args = parser.parse_args(argv)
     from meridian.session import build_session
+    from meridian.sources.endpoints import FileTableSink, JdbcSink, JdbcSource, ParquetSource
     spark = build_session()
-    table = run_enrichment(spark, args.source, args.table, args.radius, "append" if args.append else "upsert")
-    print(f"published version {table.current_version()} of {args.table}")
+    source = (ParquetSource(spark, args.source) if args.source else
+              JdbcSource(spark, _connection(args.source_jdbc, args.jdbc_user, args.jdbc_password_file)))
+    sink = (FileTableSink(spark, args.table) if args.table else
+            JdbcSink(_connection(args.sink_jdbc, args.jdbc_user, args.jdbc_password_file), args.sink_table))
+    run_job(source, sink, args.radius, "append" if args.append else "upsert")
+    print(f"loaded enriched prices into {args.table or args.sink_table}")
     return 0
 
 
