@@ -127,14 +127,27 @@ def subtree_median_approx(closure: DataFrame, hotel: DataFrame, accuracy: int =
                     F.coalesce("n_prices", F.lit(0)).cast("bigint").alias("n_prices")))
 
 
-def subtree_distinct_hotels_approx(closure: DataFrame, hotel: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct hotel ids per subtree from HyperLogLog++ sketches."""
+def subtree_distinct_hotels_approx(closure: DataFrame, hotel: DataFrame, rsd: float = 0.01,
+                                   exact_below: int = 100) -> DataFrame:
+    """Approximate distinct hotel ids per subtree.
+
+    Large subtrees are counted with HyperLogLog++ sketches, whose memory per
+    group is fixed.  In small subtrees a single register collision would be a
+    large relative error, so subtrees whose sketch reads below
+    ``exact_below`` are recounted exactly; each of them holds few hotels, so
+    that pass shuffles little and is free of skew.
+    """
     ids = _mapped(hotel).where(F.col("hotel_id").isNotNull()).select("place_id", "hotel_id")
-    approx = (ids.join(closure, "place_id")
-              .groupBy("parent_place_id")
-              .agg(F.approx_count_distinct("hotel_id", rsd).alias("approx_hotels"))
-              .withColumnRenamed("parent_place_id", "place_id"))
-    return (_ancestors(closure).join(approx, "place_id", "left")
+    pairs = ids.join(closure, "place_id").select("parent_place_id", "hotel_id")
+    approx = (pairs.groupBy("parent_place_id")
+              .agg(F.approx_count_distinct("hotel_id", rsd).alias("_sketch")))
+    small = approx.where(F.col("_sketch") < exact_below).select("parent_place_id")
+    exact = (pairs.join(small, "parent_place_id", "left_semi").distinct()
+             .groupBy("parent_place_id").agg(F.count(F.lit(1)).alias("_exact")))
+    counted = (approx.join(exact, "parent_place_id", "left")
+               .select(F.col("parent_place_id").alias("place_id"),
+                       F.coalesce("_exact", "_sketch").alias("approx_hotels")))
+    return (_ancestors(closure).join(counted, "place_id", "left")
             .select("place_id", F.coalesce("approx_hotels", F.lit(0)).cast("bigint").alias("approx_hotels")))
 
 
