@@ -99,14 +99,18 @@ def radius_sweep(located: DataFrame, radii=(5.0, 10.0, 25.0)) -> DataFrame:
 
 
 def iterative_fill(medians: DataFrame, located: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
-                   max_passes: int = 1000) -> DataFrame:
+                   max_passes: int = 10000) -> DataFrame:
     """Repeat the neighbour fill, letting filled places donate, until a pass adds nothing.
 
     The in-range pairs between unpriced rows and all located rows are found
     once, reduced to (recipient id, candidate id, pair count) and
-    checkpointed; each pass is then a join of those weights with the ids
-    priced so far.  Returns (place_id, price, pass) per median row; pass is 0
-    for subtree prices and NULL for ids never priced.
+    checkpointed.  A place still unpriced before pass k had no priced
+    neighbour before pass k-1 (or it would have been filled), so its in-range
+    priced neighbours at pass k are exactly the places priced at pass k-1.
+    Each pass therefore joins the weights with the previous pass's fills
+    only, and its cost follows the frontier, not everything priced so far.
+    Returns (place_id, price, pass) per median row; pass is 0 for subtree
+    prices and NULL for ids never priced.
     """
     recipients = _recipients(located)
     everyone = located.select(F.col("place_id").alias("candidate_id"),
@@ -115,26 +119,35 @@ def iterative_fill(medians: DataFrame, located: DataFrame, radius_km: float = DE
         within_radius(recipients, everyone, radius_km, ("_ulat", "_ulon"), ("_dlat", "_dlon"))
         .where(F.col("unfilled_place_id") != F.col("candidate_id"))
         .groupBy("unfilled_place_id", "candidate_id").agg(F.count(F.lit(1)).alias("n")))
-    state = cut_lineage(medians.select(
-        "place_id", F.col(PRICE).alias("price"),
-        F.when(F.col(PRICE).isNotNull(), F.lit(0)).cast("int").alias("pass")))
+    frontier = cut_lineage(medians.where(F.col(PRICE).isNotNull()).select(
+        F.col("place_id").alias("candidate_id"), F.col(PRICE).alias("cprice")))
+    fills = []
     for k in range(1, max_passes + 1):
-        priced = state.where(F.col("pass").isNotNull()).select(
-            F.col("place_id").alias("candidate_id"), F.col("price").alias("cprice"))
-        pending = state.where(F.col("pass").isNull()).select(F.col("place_id").alias("unfilled_place_id"))
-        fills = (weights.join(pending, "unfilled_place_id", "left_semi")
-                 .join(priced, "candidate_id")
-                 .groupBy("unfilled_place_id")
-                 .agg(exact_median("cprice", "n").alias("fill")))
-        fills = cut_lineage(fills)
-        if fills.isEmpty():
+        # The frontier is small: joining it first leaves few rows for the anti-joins.
+        active = weights.join(frontier, "candidate_id")
+        for part in fills:
+            active = active.join(part.select("unfilled_place_id"), "unfilled_place_id", "left_anti")
+        filled = cut_lineage(
+            active
+            .groupBy("unfilled_place_id")
+            .agg(exact_median("cprice", "n").alias("fill"))
+            .withColumn("pass", F.lit(k)))
+        if filled.isEmpty():
             break
-        state = cut_lineage(
-            state.join(fills.withColumnRenamed("unfilled_place_id", "place_id"), "place_id", "left")
-            .select("place_id", F.coalesce("price", "fill").alias("price"),
-                    F.when(F.col("pass").isNull() & F.col("fill").isNotNull(), F.lit(k))
-                    .otherwise(F.col("pass")).cast("int").alias("pass")))
-    return state.select("place_id", F.col("price").alias(PRICE), "pass")
+        fills.append(filled)
+        frontier = filled.select(F.col("unfilled_place_id").alias("candidate_id"), F.col("fill").alias("cprice"))
+    else:
+        raise RuntimeError(f"neighbour fill did not settle in {max_passes} passes")
+    out = medians.select("place_id", F.col(PRICE).alias("price"),
+                         F.when(F.col(PRICE).isNotNull(), F.lit(0)).alias("_p0"))
+    if fills:
+        added = fills[0]
+        for part in fills[1:]:
+            added = added.unionByName(part)
+        out = out.join(added.withColumnRenamed("unfilled_place_id", "place_id"), "place_id", "left")
+        return out.select("place_id", F.coalesce("price", "fill").alias(PRICE),
+                          F.coalesce("_p0", "pass").cast("int").alias("pass"))
+    return out.select("place_id", F.col("price").alias(PRICE), F.col("_p0").cast("int").alias("pass"))
 
 
 def ancestor_fill(enriched: DataFrame, medians: DataFrame, closure: DataFrame) -> DataFrame:
