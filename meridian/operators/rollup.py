@@ -16,6 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from meridian.functions.prices import sentinel_to_null, to_double
 
 PRICE_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
@@ -25,12 +28,17 @@ def _ancestors(closure: DataFrame) -> DataFrame:
 
 
 def _mapped(hotel: DataFrame) -> DataFrame:
-    return hotel.where(F.col("place_id").isNotNull())
+    """Hotel rows with a place, prices coerced to double whatever their numeric type."""
+    price_type = hotel.schema["nightly_price"].dataType
+    if isinstance(price_type, DoubleType):
+        return hotel.where(F.col("place_id").isNotNull())
+    return (hotel.where(F.col("place_id").isNotNull())
+            .withColumn("nightly_price", to_double("nightly_price", price_type)))
 
 
 def price_counts(hotel: DataFrame, key: str = "place_id", price: str = "nightly_price") -> DataFrame:
     """(key, price, n): how many rows carry each distinct non-NULL price."""
-    return (hotel.where(F.col(key).isNotNull() & F.col(price).isNotNull())
+    return (_mapped(hotel).where(F.col(key).isNotNull() & F.col(price).isNotNull())
             .groupBy(key, price).agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -52,13 +60,22 @@ def _rolled_price_counts(closure: DataFrame, hotel: DataFrame) -> DataFrame:
             .select("parent_place_id", "nightly_price", "n"))
 
 
-def subtree_median(closure: DataFrame, hotel: DataFrame) -> DataFrame:
-    """Exact median of all hotel prices at or below each ancestor; NULL if none."""
+def subtree_median(closure: DataFrame, hotel: DataFrame, null_sentinel: float | None = None) -> DataFrame:
+    """Exact median of all hotel prices at or below each ancestor; NULL if none.
+
+    ``null_sentinel`` reproduces loads that encoded "no price" as a number
+    (-1): medians equal to it become NULL too.  By default a true median of
+    -1 is kept.
+    """
     medians = (_rolled_price_counts(closure, hotel)
                .groupBy("parent_place_id")
                .agg(exact_median("nightly_price", "n").alias("representative_nightly_price"))
                .withColumnRenamed("parent_place_id", "place_id"))
-    return _ancestors(closure).join(medians, "place_id", "left")
+    out = _ancestors(closure).join(medians, "place_id", "left")
+    if null_sentinel is not None:
+        out = out.withColumn("representative_nightly_price",
+                             sentinel_to_null("representative_nightly_price", null_sentinel))
+    return out
 
 
 def subtree_price_quantiles(closure: DataFrame, hotel: DataFrame,

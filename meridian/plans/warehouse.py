@@ -110,7 +110,9 @@ def export_by_root(spark: SparkSession, data_dir: str, location: str) -> FileTab
     enriched = enrich_places(place, read_table(spark, data_dir, "hotel"))
     rows = enriched.join(root_ids(place), "place_id", "left").select("place_id", PRICE, "root_id")
     table = FileTable(spark, location)
-    table.replace(rows.repartition("root_id"), partition_by=["root_id"])
+    # Range-partitioning on (root, place) keeps each task to a few root folders
+    # while a root holding many places still spreads over several tasks.
+    table.replace(rows.repartitionByRange("root_id", "place_id"), partition_by=["root_id"])
     return table
 
 

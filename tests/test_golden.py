@@ -73,3 +73,18 @@ def test_antipodes_are_finite(spark):
     kms = [r["km"] for r in df.select(haversine_km("a", "b", "c", "d").alias("km")).collect()]
     assert all(km is not None and math.isfinite(km) and km <= 20015.09 for km in kms)
     assert df.select(haversine_km(F.lit(None).cast("double"), "b", "c", "d").alias("km")).first()["km"] is None
+
+
+def test_float_prices_are_read_through_their_text(spark, places):
+    hotels = spark.createDataFrame([(1, 6, 19.99), (2, 6, 20.01)], "hotel_id long, place_id long, nightly_price float")
+    got = dict(tuple(r) for r in subtree_median(ancestor_closure(places), hotels).collect())
+    assert got[6] == 20.0
+    ints = spark.createDataFrame([(1, 6, 3), (2, 6, 4)], "hotel_id long, place_id long, nightly_price int")
+    assert dict(tuple(r) for r in subtree_median(ancestor_closure(places), ints).collect())[6] == 3.5
+
+
+def test_null_sentinel_restores_minus_one_as_unknown(spark, places):
+    hotels = spark.createDataFrame([(1, 6, -1.0)], "hotel_id long, place_id long, nightly_price double")
+    closure = ancestor_closure(places)
+    assert dict(tuple(r) for r in subtree_median(closure, hotels).collect())[6] == -1.0
+    assert dict(tuple(r) for r in subtree_median(closure, hotels, null_sentinel=-1).collect())[6] is None
