@@ -43,7 +43,7 @@ def is_holdout(place_id="place_id"):
 
 
 def fit_price_model(train: DataFrame, seed: int = 7, max_iter: int = 60, max_depth: int = 6):
-    """Fit the pipeline on rows with a positive ``label``."""
+    """Fit the feature stages and trees on rows with a positive ``label``."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
@@ -52,8 +52,8 @@ def fit_price_model(train: DataFrame, seed: int = 7, max_iter: int = 60, max_dep
         outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="log_label", maxIter=max_iter,
                        maxDepth=max_depth, stepSize=0.1, subsamplingRate=0.8, seed=seed)
-    pipeline = Pipeline(stages=[*indexers, encoder, assembler, gbt])
-    return pipeline.fit(train.withColumn("log_label", F.log("label")))
+    model = Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    return model.fit(train.withColumn("log_label", F.log("label")))
 
 
 def predict_prices(place: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:

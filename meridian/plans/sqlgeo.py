@@ -1,4 +1,4 @@
-"""Text of the great-circle distance in DuckDB SQL, for the reference queries."""
+"""Text of the great-circle distance in DuckDB SQL, for the SQL statements of expected results."""
 
 
 def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:

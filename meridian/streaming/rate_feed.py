@@ -259,7 +259,7 @@ def enriched_place_continuous(spark: SparkSession, data_dir: str,
     return enrich_places(place, merged.read() if merged.exists() else hotel)
 
 
-# -- reference SQL over the whole feed as a table ---------------------------------
+# -- SQL statements of the expected results, over the whole feed as a table ---------------------------------
 
 # The feed with its parsed price.
 PARSED_FEED_SQL = r"""
