@@ -21,6 +21,7 @@ from __future__ import annotations
 import itertools
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -199,7 +200,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
         m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = (both.join(m, "u").where(F.col("v") > F.col("u"))
                  .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        large = large.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+        # Read twice below (neighbours and their minimum): keep it for this round only.
+        large = (large.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+                 .persist(StorageLevel.MEMORY_AND_DISK))
         # Small star: connect u and its smaller neighbours to the smallest of them.
         small_nb = large.select(F.col("v").alias("u"), F.col("u").alias("v"))
         m2 = small_nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -209,6 +212,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
         small = (small.select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v"))
                  .where(F.col("u") != F.col("v")).distinct())
         small = cut_lineage(small)
+        large.unpersist()
         signature = small.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if signature == previous:
             e = small
