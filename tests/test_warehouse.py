@@ -88,3 +88,21 @@ def test_failed_write_leaves_table_unchanged(spark, tmp_path):
     with pytest.raises(Exception):
         table.upsert(bad, ["place_id"])
     assert not diff_rows(rows(table.read()), TARGET)
+
+
+def test_job_from_parquet_into_file_table_reruns_cleanly(spark, data_root, tmp_path):
+    from meridian.plans.enrichment import run_job
+    from meridian.sources.endpoints import FileTableSink, ParquetSource
+    source = ParquetSource(spark, f"{data_root}/sf0.001")
+    sink = FileTableSink(spark, str(tmp_path / "warehouse"))
+    run_job(source, sink)
+    first = sink.table.read()
+    first_rows = sorted(((r.place_id, r.representative_nightly_price) for r in first.collect()), key=str)
+    first_time = {r.loaded_at for r in first.collect()}
+    run_job(source, sink)
+    second = sink.table.read()
+    second_rows = sorted(((r.place_id, r.representative_nightly_price) for r in second.collect()), key=str)
+    second_time = {r.loaded_at for r in second.collect()}
+    assert second_rows == first_rows
+    assert len(first_time) == 1 and len(second_time) == 1 and second_time.pop() > first_time.pop()
+    assert len(sink.table.versions()) == 2
