@@ -6,7 +6,10 @@ names in ``spark.checkpoint.dir``; it must be visible to every executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,3 +72,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHARED_WITH: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Jobs that run Python code in tasks call this; it sends the package's source files
+    once per application, so nothing has to be installed on the executors.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _SHARED_WITH:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="run-package-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _SHARED_WITH.add(context.applicationId)
