@@ -127,44 +127,36 @@ def subtree_hotel_counts(closure: DataFrame, hotel: DataFrame) -> DataFrame:
                                   for c in ("n_hotel_rows", "n_hotels", "n_priced_rows")]))
 
 
-def subtree_median_approx(closure: DataFrame, hotel: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Approximate median per subtree from mergeable quantile sketches.
+def subtree_median_approx(closure: DataFrame, hotel: DataFrame, size: int = 800) -> DataFrame:
+    """Approximate median per subtree, from one quantile sketch per place merged up the tree.
 
-    The rank error is at most n / ``accuracy``; sketch memory per group is
-    bounded by the accuracy, not by the number of prices.
+    The result is a price of the subtree.  ``size`` bounds each sketch and sets its
+    accuracy: at 800 the rank error stays below half a percent.
     """
-    priced = _mapped(hotel).where(F.col("nightly_price").isNotNull()).select("place_id", "nightly_price")
-    approx = (priced.join(closure, "place_id")
-              .groupBy("parent_place_id")
-              .agg(F.percentile_approx("nightly_price", 0.5, accuracy).alias("approx_median"),
-                   F.count(F.lit(1)).alias("n_prices"))
-              .withColumnRenamed("parent_place_id", "place_id"))
-    return (_ancestors(closure).join(approx, "place_id", "left")
+    per_place = (_mapped(hotel).where(F.col("nightly_price").isNotNull()).groupBy("place_id")
+                 .agg(F.kll_sketch_agg_double("nightly_price", size).alias("prices"),
+                      F.count(F.lit(1)).alias("n_prices")))
+    merged = (closure.join(per_place, "place_id").groupBy("parent_place_id")
+              .agg(F.kll_merge_agg_double("prices", size).alias("prices"), F.sum("n_prices").alias("n_prices"))
+              .select(F.col("parent_place_id").alias("place_id"), "n_prices",
+                      F.kll_sketch_get_quantile_double("prices", F.lit(0.5)).alias("approx_median")))
+    return (_ancestors(closure).join(merged, "place_id", "left")
             .select("place_id", "approx_median",
                     F.coalesce("n_prices", F.lit(0)).cast("bigint").alias("n_prices")))
 
 
-def subtree_distinct_hotels_approx(closure: DataFrame, hotel: DataFrame, rsd: float = 0.01,
-                                   exact_below: int = 100) -> DataFrame:
-    """Approximate distinct hotel ids per subtree.
+def subtree_distinct_hotels_approx(closure: DataFrame, hotel: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct hotel ids per subtree, from one sketch per place merged up the tree.
 
-    Large subtrees are counted with HyperLogLog++ sketches, whose memory per
-    group is fixed.  In small subtrees a single register collision would be a
-    large relative error, so subtrees whose sketch reads below
-    ``exact_below`` are recounted exactly; each of them holds few hotels, so
-    that pass shuffles little and is free of skew.
+    A sketch lists few ids one by one and only turns to estimating as they grow, so small
+    subtrees are counted exactly.  With 2^14 registers the standard error is below 1%.
     """
-    ids = _mapped(hotel).where(F.col("hotel_id").isNotNull()).select("place_id", "hotel_id")
-    pairs = ids.join(closure, "place_id").select("parent_place_id", "hotel_id")
-    approx = (pairs.groupBy("parent_place_id")
-              .agg(F.approx_count_distinct("hotel_id", rsd).alias("_sketch")))
-    small = approx.where(F.col("_sketch") < exact_below).select("parent_place_id")
-    exact = (pairs.join(small, "parent_place_id", "left_semi").distinct()
-             .groupBy("parent_place_id").agg(F.count(F.lit(1)).alias("_exact")))
-    counted = (approx.join(exact, "parent_place_id", "left")
-               .select(F.col("parent_place_id").alias("place_id"),
-                       F.coalesce("_exact", "_sketch").alias("approx_hotels")))
-    return (_ancestors(closure).join(counted, "place_id", "left")
+    per_place = (_mapped(hotel).where(F.col("hotel_id").isNotNull()).groupBy("place_id")
+                 .agg(F.hll_sketch_agg("hotel_id", precision).alias("hotels")))
+    merged = (closure.join(per_place, "place_id").groupBy("parent_place_id")
+              .agg(F.hll_sketch_estimate(F.hll_union_agg("hotels")).alias("approx_hotels"))
+              .withColumnRenamed("parent_place_id", "place_id"))
+    return (_ancestors(closure).join(merged, "place_id", "left")
             .select("place_id", F.coalesce("approx_hotels", F.lit(0)).cast("bigint").alias("approx_hotels")))
 
 
