@@ -101,7 +101,7 @@ def missing_ancestors(place: DataFrame, closure: DataFrame | None = None) -> Dat
             .withColumnRenamed("parent_place_id", "ancestor_id"))
 
 
-def closure_from_links(place: DataFrame, max_rounds: int = 64) -> DataFrame:
+def closure_from_links(place: DataFrame) -> DataFrame:
     """Ancestor closure by following immediate-parent links transitively.
 
     Links come from rows whose path contains their own id: place -> the token
@@ -118,7 +118,7 @@ def closure_from_links(place: DataFrame, max_rounds: int = 64) -> DataFrame:
     selves = nodes.select("place_id", F.col("place_id").alias("ancestor_id"))
     pairs = cut_lineage(links.unionByName(selves).distinct())
     count = pairs.count()
-    for _ in range(max_rounds):
+    while True:
         step = (pairs.alias("a")
                 .join(pairs.alias("b"), F.col("a.ancestor_id") == F.col("b.place_id"))
                 .select(F.col("a.place_id"), F.col("b.ancestor_id")))
@@ -127,4 +127,3 @@ def closure_from_links(place: DataFrame, max_rounds: int = 64) -> DataFrame:
         if grown_count == count:
             return grown
         pairs, count = grown, grown_count
-    raise RuntimeError(f"ancestor links did not converge in {max_rounds} rounds")

@@ -10,6 +10,8 @@ purpose, as a separate operator).
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,8 +100,7 @@ def radius_sweep(located: DataFrame, radii=(5.0, 10.0, 25.0)) -> DataFrame:
                  F.count(F.lit(1)).alias("n_pairs")))
 
 
-def iterative_fill(medians: DataFrame, located: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
-                   max_passes: int = 10000) -> DataFrame:
+def iterative_fill(medians: DataFrame, located: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
     """Repeat the neighbour fill, letting filled places donate, until a pass adds nothing.
 
     The in-range pairs between unpriced rows and all located rows are found
@@ -122,7 +123,7 @@ def iterative_fill(medians: DataFrame, located: DataFrame, radius_km: float = DE
     frontier = cut_lineage(medians.where(F.col(PRICE).isNotNull()).select(
         F.col("place_id").alias("candidate_id"), F.col(PRICE).alias("cprice")))
     fills = []
-    for k in range(1, max_passes + 1):
+    for k in itertools.count(1):
         # The frontier is small: joining it first leaves few rows for the anti-joins.
         active = weights.join(frontier, "candidate_id")
         for part in fills:
@@ -136,8 +137,6 @@ def iterative_fill(medians: DataFrame, located: DataFrame, radius_km: float = DE
             break
         fills.append(filled)
         frontier = filled.select(F.col("unfilled_place_id").alias("candidate_id"), F.col("fill").alias("cprice"))
-    else:
-        raise RuntimeError(f"neighbour fill did not settle in {max_passes} passes")
     out = medians.select("place_id", F.col(PRICE).alias("price"),
                          F.when(F.col(PRICE).isNotNull(), F.lit(0)).alias("_p0"))
     if fills:

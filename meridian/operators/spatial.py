@@ -182,7 +182,7 @@ def nearest_within(left: DataFrame, right: DataFrame, left_key: str, right_key:
     return out
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``edges`` has columns (src, dst), ``nodes`` a column ``node``.  Runs the
@@ -194,7 +194,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
          .where(F.col("u") != F.col("v")).distinct())
     e = cut_lineage(e)
     previous = None
-    for _ in range(max_rounds):
+    while True:
         # Large star: connect every neighbour larger than u to the smallest of u's neighbourhood.
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -218,8 +218,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
             e = small
             break
         previous, e = signature, small
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labels = e.groupBy("v").agg(F.min("u").alias("component")).withColumnRenamed("v", "node")
     labelled = nodes.select("node").distinct().join(labels, "node", "left")
     return labelled.select("node", F.least(F.coalesce("component", "node"), F.col("node")).alias("component"))
