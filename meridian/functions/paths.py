@@ -6,7 +6,7 @@ meaning.  A place's ancestors are the ids up to and including the first
 occurrence of its own id; everything after it is ignored.
 
 All functions return Columns built from Spark's higher-order array functions,
-so they run inside whole-stage code generation with no Python in the loop.
+with no Python in the loop.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from meridian.functions.util import as_col
 
 
+# A cast alone would also accept white space around the digits.
+INTEGER = r"\A[+-]?[0-9]+\z"
+
+
 def path_tokens(path) -> Column:
     """Non-empty '/'-separated tokens of a path, as strings; NULL for NULL."""
     return F.filter(F.split(as_col(path), "/"), lambda t: t != "")
@@ -29,7 +33,7 @@ def path_ids(path, strict: bool = True) -> Column:
     naming the token, independent of ANSI mode.  Otherwise it becomes NULL.
     """
     def parse(token: Column) -> Column:
-        value = token.try_cast("bigint")
+        value = F.when(token.rlike(INTEGER), token.try_cast("bigint"))
         if not strict:
             return value
         return F.coalesce(value, F.raise_error(F.concat(F.lit("non-integer navigation path token: "), token)))

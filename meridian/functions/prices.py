@@ -10,7 +10,7 @@ from meridian.functions.util import as_col
 
 # A plain decimal number: optional sign, digits, optional point and digits,
 # optional exponent.  Anything else ('n/a', '12,50', 'NaN', '$5') is not a price.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # The legacy marker the operational database uses for "price unknown".
 UNKNOWN_PRICE_MARKER = -1
