@@ -63,6 +63,12 @@ def stamp(batch: DataFrame, load_time_us: int, column: str = "loaded_at") -> Dat
     return batch.withColumn(column, F.timestamp_micros(F.lit(int(load_time_us))))
 
 
+def last_load(table: DataFrame, column: str = "loaded_at") -> DataFrame:
+    """The rows of the latest load, without their load time."""
+    latest = table.agg(F.max(column).alias("_last"))
+    return table.join(latest, F.col(column) == F.col("_last"), "left_semi").drop(column)
+
+
 def _latest_key_order(price: str, loaded: str):
     # Latest load first; among equal load times the larger price, NULL lowest.
     return F.struct(F.col(loaded), F.col(price).isNotNull(), F.col(price))

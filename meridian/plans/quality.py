@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meridian.operators import quality
+from meridian.session import scratch_path
 from meridian.sources.files import FileTable
 from meridian.sources.tables import read_table
 
@@ -76,13 +77,25 @@ def place_path_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current, valid row per place with a canonical path."""
-    return quality.clean_places(read_table(spark, data_dir, "place"))[0]
+    """One current, valid row per place with a canonical path.
+
+    Publishes the clean and the quarantine table under the checkpoint folder and returns the
+    clean one as published.
+    """
+    clean, _ = publish_clean_places(spark, data_dir, scratch_path(spark, "place-clean"),
+                                    scratch_path(spark, "place-quarantine"))
+    return clean.read()
 
 
 def hotel_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per hotel mapped to a known place, -1 prices as NULL."""
-    return quality.clean_hotels(read_table(spark, data_dir, "hotel"), read_table(spark, data_dir, "place"))[0]
+    """One current row per hotel mapped to a known place, -1 prices as NULL.
+
+    Publishes the clean and the quarantine table under the checkpoint folder and returns the
+    clean one as published.
+    """
+    clean, _ = publish_clean_hotels(spark, data_dir, scratch_path(spark, "hotel-clean"),
+                                    scratch_path(spark, "hotel-quarantine"))
+    return clean.read()
 
 
 def orphan_hotels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def dedup_table(table: FileTable) -> str:
 
 def root_ids(place: DataFrame) -> DataFrame:
     """Per place id, the first path token over its rows (the smallest if they disagree)."""
-    return (place.select("place_id", F.element_at(path_ids("navigation_path"), 1).alias("root"))
+    return (place.select("place_id", F.try_element_at(path_ids("navigation_path"), F.lit(1)).alias("root"))
             .where(F.col("place_id").isNotNull())
             .groupBy("place_id").agg(F.min("root").alias("root_id")))
 

@@ -27,8 +27,12 @@ from meridian.operators.warehouse import upsert_rows
 from meridian.sources import fs
 
 
-def _new_version() -> str:
-    return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+def _new_version(last: str | None) -> str:
+    """A version name that sorts behind ``last``, even if this machine's clock is behind."""
+    number = time.time_ns() // 1000
+    if last is not None:
+        number = max(number, int(last.split("-", 1)[0]) + 1)
+    return f"{number:020d}-{uuid.uuid4().hex[:8]}"
 
 
 class FileTable:
@@ -79,13 +83,17 @@ class FileTable:
             reader = reader.schema(self.schema)
         return reader.parquet(*folders)
 
+    def read_or_empty(self) -> DataFrame:
+        """The table, or no rows of its declared schema when nothing was published yet."""
+        return self.read() if self.exists() else self.spark.createDataFrame([], self.schema)
+
     # -- writes ---------------------------------------------------------
     def has_token(self, token: str) -> bool:
         """Whether a version written with this idempotency token is published."""
         return any(v.endswith(f"-{token}") for v in self.versions())
 
     def _write(self, df: DataFrame, keep: list[str], partition_by=None, token: str | None = None) -> str:
-        version = _new_version() + (f"-{token}" if token else "")
+        version = _new_version(self.current_version()) + (f"-{token}" if token else "")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

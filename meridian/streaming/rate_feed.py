@@ -18,21 +18,26 @@ the last to arrive.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.prices import parse_price_text
 from meridian.operators.quality import latest_rows
 from meridian.operators.rollup import exact_median
+from meridian.operators.warehouse import last_load
 from meridian.plans.enrichment import enrich_places, load_batch
 from meridian.plans.pricing import near_pairs_sql
-from meridian.session import scratch_path
+from meridian.session import cut_lineage, scratch_path
 from meridian.sources import fs
 from meridian.sources.files import FileTable
 from meridian.sources.tables import (HOTEL_SCHEMA, RATE_UPDATE_SCHEMA, WAREHOUSE_SCHEMA, read_table,
                                      table_path)
 
 LATEST_SCHEMA = "hotel_id bigint, update_id bigint, price double, observed_at timestamp"
+HOURLY_SCHEMA = ("window_start timestamp, channel string, n_updates bigint, n_hotels bigint, "
+                 "median_price double")
 
 
 def read_feed(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -131,6 +136,7 @@ def start_latest_prices(feed: DataFrame, latest: FileTable, checkpoint: str,
     ``on_merged`` is called with it.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = cut_lineage(batch)  # read several times, but its stateful step runs once
         if batch.isEmpty():
             return
         latest.upsert(batch.select("hotel_id", "update_id", "price", "observed_at"), ["hotel_id"])
@@ -168,17 +174,25 @@ def start_hourly(feed: DataFrame, updates: FileTable, hourly: FileTable, checkpo
                  available_now: bool = True):
     """Deduplicate the feed and keep the hourly report current.
 
-    Each micro-batch appends its new updates (tokened by batch id), then
-    recomputes only the (hour, channel) cells it touched from all updates so
-    far and upserts them, so late rows land in the hour they were observed.
+    Each micro-batch appends its new updates, then recomputes only the (hour, channel)
+    cells it touched and upserts them, so late rows land in the hour they were observed.
+    Appends are tokened by checkpoint and batch, so a replayed batch is not added twice;
+    a stream that starts afresh on an existing table adds only updates the table lacks.
     """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        hour = F.window("observed_at", "1 hour").start
+        batch = cut_lineage(batch)  # read several times, but its stateful step runs once
+        first, last = batch.agg(F.min(hour), F.max(hour) + F.expr("INTERVAL 1 HOUR")).first()
+        if first is None:
             return
-        updates.append(batch.select(*RATE_UPDATE_SCHEMA.fieldNames()), token=f"batch{batch_id}")
-        touched = batch.select(F.window("observed_at", "1 hour").start.alias("window_start"),
-                               "channel").distinct()
-        cells = hourly_activity(updates.read()).join(touched, ["window_start", "channel"], "left_semi")
+        span = (F.col("observed_at") >= F.lit(first)) & (F.col("observed_at") < F.lit(last))
+        known = updates.read_or_empty().where(span).select("update_id")
+        updates.append(batch.select(*RATE_UPDATE_SCHEMA.fieldNames()).join(known, "update_id", "left_anti"),
+                       token=f"{stream}-batch{batch_id}")
+        touched = batch.select(hour.alias("window_start"), "channel").distinct()
+        cells = hourly_activity(updates.read().where(span)).join(touched, ["window_start", "channel"], "left_semi")
         hourly.upsert(cells, ["window_start", "channel"])
 
     writer = feed.dropDuplicates(["update_id"]).writeStream.foreachBatch(apply)
@@ -189,9 +203,9 @@ def start_hourly(feed: DataFrame, updates: FileTable, hourly: FileTable, checkpo
 
 def hotel_rate_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest observed price per hotel after reading the whole feed."""
-    latest = FileTable(spark, scratch_path(spark, "rate-latest"))
+    latest = FileTable(spark, scratch_path(spark, "rate-latest"), LATEST_SCHEMA)
     start_latest_prices(read_feed(spark, data_dir), latest, scratch_path(spark, "rate-latest-checkpoint"))
-    return latest.read().select("hotel_id", "update_id", "price", "observed_at")
+    return latest.read_or_empty().select("hotel_id", "update_id", "price", "observed_at")
 
 
 def hotel_rate_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,31 +246,37 @@ def rate_update_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_updates_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly feed activity per channel by observation time."""
     updates = FileTable(spark, scratch_path(spark, "rate-updates"), RATE_UPDATE_SCHEMA)
-    hourly = FileTable(spark, scratch_path(spark, "rate-hourly"))
+    hourly = FileTable(spark, scratch_path(spark, "rate-hourly"), HOURLY_SCHEMA)
     start_hourly(read_feed(spark, data_dir), updates, hourly, scratch_path(spark, "rate-hourly-checkpoint"))
-    return hourly.read().select("window_start", "channel", "n_updates", "n_hotels", "median_price")
+    return hourly.read_or_empty().select("window_start", "channel", "n_updates", "n_hotels", "median_price")
 
 
 def enriched_place_continuous(spark: SparkSession, data_dir: str,
-                              warehouse_location: str | None = None) -> DataFrame:
+                              warehouse_location: str | None = None,
+                              state_location: str | None = None) -> DataFrame:
     """Representative prices kept current while the feed streams in.
 
     After every micro-batch the hotel table with the latest observations is
     republished, the enrichment recomputed on it and upserted into the
-    warehouse table keyed on place_id.  Returns the final enriched rows.
+    warehouse table keyed on place_id.  ``state_location`` holds the stream's
+    checkpoint and its tables; a call with the same locations resumes where a
+    stopped one left off.  Returns the rows of the last load, as published.
     """
     place = read_table(spark, data_dir, "place")
     hotel = read_table(spark, data_dir, "hotel")
-    latest = FileTable(spark, scratch_path(spark, "rate-latest"))
-    merged = FileTable(spark, scratch_path(spark, "hotel-merged"), HOTEL_SCHEMA)
+    state = (state_location or scratch_path(spark, "continuous")).rstrip("/")
+    latest = FileTable(spark, f"{state}/latest", LATEST_SCHEMA)
+    merged = FileTable(spark, f"{state}/hotel", HOTEL_SCHEMA)
     warehouse = FileTable(spark, warehouse_location or scratch_path(spark, "warehouse"), WAREHOUSE_SCHEMA)
 
     def publish(current_hotel: DataFrame, batch_id: int) -> None:
         load_batch(enrich_places(place, current_hotel), warehouse, "upsert")
 
-    start_latest_prices(read_feed(spark, data_dir), latest, scratch_path(spark, "continuous-checkpoint"),
+    start_latest_prices(read_feed(spark, data_dir), latest, f"{state}/checkpoint",
                         hotel=hotel, merged=merged, on_merged=publish)
-    return enrich_places(place, merged.read() if merged.exists() else hotel)
+    if not merged.exists():
+        publish(hotel, -1)
+    return last_load(warehouse.read())
 
 
 # -- SQL statements of the expected results, over the whole feed as a table ---------------------------------
