@@ -91,6 +91,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("of_id"), F.col("text_sha256").alias("of_text"), "stays"))
     same_row = (F.col("of_text") == F.col(digest)) & F.col("of_id").eqNullSafe(F.col("doc_id"))
     single = marked.join(odd, same_row, "left_anti")
+    if odd.where("stays").isEmpty():
+        return single.drop(digest)
     once = marked.join(odd.where("stays"), same_row, "left_semi").dropDuplicates(["doc_id", digest])
     return single.unionByName(once).drop(digest)
 
