@@ -25,6 +25,7 @@ MOST_EPOCHS = 3
 # The hash order of a source is cut into this many equal ranges (a power of two).
 HASH_RANGES = 1024
 _ORDER_BITS = 63
+MOST_SENT = 50_000
 
 
 def word_count(text: Column) -> Column:
@@ -98,6 +99,18 @@ def source_cuts(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epoch
     return (passes.drop("rest").join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"))
 
 
+def with_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Give every row its source's cut.
+
+    Up to ``MOST_SENT`` sources their cuts are sent to all tasks, so the rows stay where they
+    are; beyond that both sides are shuffled, and adaptive execution splits large sources.
+    """
+    cuts = cut_lineage(cuts.withColumnRenamed("source", "of"))
+    if cuts.count() <= MOST_SENT:
+        cuts = F.broadcast(cuts)
+    return rows.join(cuts, F.col("source").eqNullSafe(F.col("of")))
+
+
 def last_pass(size: Column) -> Column:
     """Words taken of a document, beyond whole epochs, by the cut of its source."""
     place = F.struct(hash_order(F.col("doc_id")).alias("order"), F.col("doc_id").alias("id"), size.alias("size"))
@@ -114,8 +127,7 @@ def mix_report(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs:
     own.  Rows with the same doc_id are taken alike.  An empty table gives an empty result.
     """
     sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    cuts = source_cuts(sized, weights, most_epochs).withColumnRenamed("source", "of")
-    return (sized.join(cuts, F.col("source").eqNullSafe(F.col("of")))
+    return (with_cuts(sized, source_cuts(sized, weights, most_epochs))
             .select("doc_id", "size", "source_size", "target",
                     (F.col("epochs") * F.col("size") + last_pass(F.col("size"))).alias("taken")))
 
@@ -135,10 +147,9 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epoc
     as the others of their source.  Other columns are passed on unchanged.
     """
     sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    cuts = source_cuts(sized, weights, most_epochs)
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "doc_id", "source",
                          word_count(F.col("text")).alias("words"))
-    joined = packed.join(cuts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+    joined = with_cuts(packed, source_cuts(sized, weights, most_epochs))
     part = joined.withColumn("part", last_pass(F.col("words")))
     whole = (F.col("part") == F.col("words")) & (F.col("words") > 0)
     copies = part.withColumn("copies", F.col("epochs") + F.when(F.col("part") > 0, 1).otherwise(0))
