@@ -104,9 +104,9 @@ def within_row_radius(left: DataFrame, right: DataFrame, radius_col: str,
     """Pairs within a radius given per left row, such as a search's radius.
 
     Each left row is assigned the smallest grid level of a fixed ladder whose
-    radius covers its own; the right side is replicated only into the levels
-    that occur.  The set of levels is bounded by the ladder's length, so it is
-    safe to bring to the driver.
+    radius covers its own, and is entered in the 27 cells around it.  A right
+    row is entered once per level that occurs, in its own cell.  The set of
+    levels is bounded by the ladder's length, so it is safe to bring to the driver.
     """
     (llat, llon), (rlat, rlon) = left_coords, right_coords
     r = F.col(radius_col)
@@ -121,20 +121,17 @@ def within_row_radius(left: DataFrame, right: DataFrame, radius_col: str,
     widths = F.create_map(*itertools.chain.from_iterable(
         (F.lit(lvl), F.lit(cell_width(base_km * ratio ** lvl))) for lvl in used))
     lhs = lhs.select("*", *[c.alias(n) for c, n in zip(unit_vector(F.col(llat), F.col(llon)), _UNIT)])
-    lhs = lhs.select("*", *[F.floor(F.col(u) / F.element_at(widths, F.col("_lvl"))).cast("bigint").alias(n)
-                            for u, n in zip(_UNIT, _CELL)])
-    # Right rows: one copy per level in use, then one per neighbouring cell of that level.
-    keep = [*right.columns, *_RUNIT, "_lvl"]
-    per_level = (right.where(is_located(rlat, rlon))
-                 .select("*", *[c.alias(n) for c, n in zip(unit_vector(F.col(rlat), F.col(rlon)), _RUNIT)])
-                 .select("*", F.explode(F.array(*[F.lit(lvl) for lvl in used])).alias("_lvl")))
-    own_cell = per_level.select(
-        *keep, *[F.floor(F.col(u) / F.element_at(widths, F.col("_lvl"))).cast("bigint").alias(n)
-                 for u, n in zip(_RUNIT, _CELL)])
-    shifted = F.explode(F.array(*[
+    own_cell = lambda unit: [F.floor(F.col(u) / F.element_at(widths, F.col("_lvl"))).cast("bigint").alias(n)
+                             for u, n in zip(unit, _CELL)]
+    around = F.explode(F.array(*[
         F.struct(*[(F.col(n) + d).alias(n) for n, d in zip(_CELL, offset)]) for offset in _OFFSETS
     ])).alias("_nb")
-    rhs = own_cell.select(*keep, shifted).select(*keep, "_nb.*")
+    keep = [*left.columns, *_UNIT, "_lvl"]
+    lhs = lhs.select(*keep, *own_cell(_UNIT)).select(*keep, around).select(*keep, "_nb.*")
+    rhs = (right.where(is_located(rlat, rlon))
+           .select("*", *[c.alias(n) for c, n in zip(unit_vector(F.col(rlat), F.col(rlon)), _RUNIT)])
+           .select("*", F.explode(F.array(*[F.lit(lvl) for lvl in used])).alias("_lvl"))
+           .select("*", *own_cell(_RUNIT)))
     distance = haversine_km(llat, llon, rlat, rlon)
     return (lhs.join(rhs, ["_lvl", *_CELL])
             .where(_chord_within(F.element_at(widths, F.col("_lvl"))))
