@@ -37,7 +37,7 @@ def statistics(text: bytes) -> list[float]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return [*shares, np.log1p(number), size / number, len(set(words)) / number,
             sum(map(operator.eq, words, words[1:])) / number, len(set(lines)) / len(lines),
-            number / len(lines), max(map(len, words[:1000])), text.count(b". ") / number]
+            number / len(lines), max(map(len, words)), text.count(b". ") / number]
 
 
 def score_texts(model: BoostedTrees, texts: list[bytes]) -> np.ndarray:

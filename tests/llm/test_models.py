@@ -84,6 +84,11 @@ def test_rule_counts_equal_plain_counting(tables, odd_docs, no_docs):
     assert quality_rules.apply_rules(no_docs, model).count() == 0
 
 
+def test_statistics_read_the_longest_word_anywhere():
+    text = prose(4, 1500).encode()
+    assert quality_trees.statistics(text + b" " + b"x" * 900)[-2] == 900
+
+
 def test_trees_learn_an_interaction():
     x = np.random.default_rng(1).random((2000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
