@@ -133,11 +133,18 @@ def landmark_table(words: list[bytes]) -> np.ndarray:
 
 
 def spaced_out(words: list[bytes], counts: np.ndarray) -> list[tuple[int, bytes]]:
-    """Words written as three or more single characters with spaces between: (text, word)."""
+    """Words written as three or more single characters with spaces between: (text, word).
+
+    A run ends with its text, so a neighbouring text's characters never join it.
+    """
     short = np.fromiter(map(len, words), np.int64, len(words)) == 1
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], short, [0]])))
-    starts, ends = edges[::2], edges[1::2]
     text_of = np.cumsum(counts)
+    border = np.zeros(len(words) + 1, bool)
+    border[0] = True
+    border[text_of] = True
+    beside = np.concatenate([[False], short, [False]])
+    starts = np.flatnonzero(short & (border[:-1] | ~beside[:-2]))
+    ends = np.flatnonzero(short & (border[1:] | ~beside[2:])) + 1
     return [(int(np.searchsorted(text_of, a, side="right")), b"".join(words[a:b]))
             for a, b in zip(starts.tolist(), ends.tolist()) if b - a >= 3]
 

@@ -53,6 +53,16 @@ def test_disguised_insults(tables):
     assert model.scores([plain.encode()])[0] < 0.3
 
 
+def test_spaced_out_insults_count_for_their_own_text(tables):
+    model = toxicity.train(*tables)
+    plain = prose(5000, 40)
+    texts = [f"{plain} z o r".encode(), b"", f"z o r g w u g {plain}".encode(), f"g {plain}".encode()]
+    assert toxicity.spaced_out(*toxicity.split_words(texts)) == [(0, b"zor"), (2, b"zorgwug")]
+    together = model.scores(texts)
+    assert together.tolist() == [model.scores([text])[0] for text in texts]
+    assert together[2] > 0.7 and max(together[[0, 1, 3]]) < 0.3
+
+
 def test_drop_toxic_keeps_columns_and_clean_texts(tables, odd_docs):
     model = toxicity.train(*tables)
     kept = toxicity.drop_toxic(odd_docs, model)
