@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +34,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # What proposals are cut from: runs of digit groups with single separators.
 NUMBER_RUN = re.compile(r"\+?\(?[0-9](?:[\x20().-]{0,2}[0-9])+")
 GROUP = re.compile(r"[0-9]+")
-MOST_GROUPS = 6
+MOST_DIGITS = 19  # of a card number; phone numbers have fewer
+BLOCK = 20_000  # proposals judged at once
 SAMPLE = 3000
 SURE = 0.99
 
@@ -94,33 +97,40 @@ def _kind_of_character(text: str, place: int) -> int:
     return 1 if text[place].isalpha() else 2 if text[place].isdigit() else 3
 
 
-def propose(text: str) -> tuple[list[tuple[str, int, int]], list[list[float]]]:
-    """All spans that could be a number of some kind, as (kind, start, end), and their features.
+def propose(text: str) -> Iterator[tuple[tuple[str, int, int], list[float]]]:
+    """Every span that could be a number of some kind, as (kind, start, end), with its features.
 
-    Spans run over up to six neighbouring digit groups, so they overlap heavily.  What
-    fails its kind's check (a card's sum, an address part over 255) is never proposed.
+    Spans grow from each digit group until they hold more digits than any number has, so
+    they overlap heavily.  Only addresses may have more, as zeros in front of their four
+    parts.  The digits left over on both sides tell whether a span cuts into another number.
+    What fails its kind's check (a card's sum, an address part over 255) is never
+    proposed.
     """
-    spans, features = [], []
     for run in NUMBER_RUN.finditer(text):
         groups = [(run.start() + g.start(), run.start() + g.end()) for g in GROUP.finditer(run[0])]
-        for i, (start, _) in enumerate(groups):
-            for j in range(i, min(i + MOST_GROUPS, len(groups))):
+        before, every = 0, sum(end - start for start, end in groups)
+        for i, (start, stop) in enumerate(groups):
+            digits = 0
+            for j in range(i, len(groups)):
                 end = groups[j][1]
-                if end - start > 2 * MOST_GROUPS + 19:
+                digits += end - groups[j][0]
+                if digits > MOST_DIGITS and j - i > 3:
                     break
+                if j - i != 3 and not 8 <= digits <= MOST_DIGITS:
+                    continue
                 own = text[start:end]
-                digits, lengths = digits_of(own), [b - a for a, b in groups[i:j + 1]]
                 first = start - (text[start - 1:start] == "+")
                 kinds = [("ip", start)] if IP.fullmatch(own) and is_ip(own) else []
-                kinds += [("card", start)] if is_card(own) else []
-                kinds += [("phone", first)] if 8 <= len(digits) <= 15 else []
+                kinds += [("card", start)] if 16 <= digits <= MOST_DIGITS and is_card(own) else []
+                kinds += [("phone", first)] if 8 <= digits <= 15 else []
+                lengths = [b - a for a, b in groups[i:j + 1]] if kinds else []
                 for kind, begin in kinds:
-                    spans.append((kind, begin, end))
-                    features.append([
-                        KINDS.index(kind), len(digits), len(lengths), lengths[0], lengths[-1],
+                    yield (kind, begin, end), [
+                        KINDS.index(kind), digits, len(lengths), lengths[0], lengths[-1],
                         max(lengths), end - begin, first < start, own.count("("), own.count("."), own.count(" "),
-                        own.count("-"), _kind_of_character(text, begin - 1), _kind_of_character(text, end)])
-    return spans, features
+                        own.count("-"), before, every - before - digits,
+                        _kind_of_character(text, begin - 1), _kind_of_character(text, end)]
+            before += stop - start
 
 
 class PiiModel:
@@ -132,15 +142,17 @@ class PiiModel:
     def more_spans(self, text: str, known: dict[str, list[Span]]) -> dict[str, list[Span]]:
         """Accepted proposals that touch no known span nor each other, the best first."""
         more: dict[str, list[Span]] = {kind: [] for kind in KINDS}
-        spans, features = propose(text)
-        if not spans:
-            return more
-        taken = [span for own in known.values() for span in own]
-        scores = self.trees.predict(np.array(features, np.float64))
-        for place in np.argsort(-scores, kind="stable"):
-            kind, start, end = spans[place]
-            if scores[place] >= self.limits[kind] and all(end <= a or b <= start for a, b in taken):
-                taken.append((start, end))
+        taken = bytearray(len(text))
+        for start, end in (span for own in known.values() for span in own):
+            taken[start:end] = b"\1" * (end - start)
+        free = (proposal for proposal in propose(text) if taken.find(1, *proposal[0][1:]) < 0)
+        sure = []
+        for block in batched(free, BLOCK):
+            scores = self.trees.predict(np.array([row for _, row in block], np.float64)).tolist()
+            sure += [(score, span) for score, (span, _) in zip(scores, block) if score >= self.limits[span[0]]]
+        for _, (kind, start, end) in sorted(sure, key=lambda own: -own[0]):
+            if taken.find(1, start, end) < 0:
+                taken[start:end] = b"\1" * (end - start)
                 more[kind].append((start, end))
         return more
 
@@ -158,8 +170,7 @@ def examples(texts: list[str], seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
         found, _ = plain_spans(text)
         numbers = [(kind, a, b) for kind in KINDS[1:] for a, b in found[kind]]
         confirmed += [(kind, text[a:b]) for kind, a, b in numbers]
-        spans, own = propose(text)
-        for (_, start, end), row in zip(spans, own):
+        for (_, start, end), row in propose(text):
             if 1 in row[-2:] and all(end <= a or b <= start for _, a, b in numbers):
                 features.append(row)
                 labels.append(0)
@@ -169,15 +180,15 @@ def examples(texts: list[str], seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
             text += " "
             right.add((kind, len(text), len(text) + len(number)))
             text += number
-        spans, own = propose(text + " ")
-        features += own
-        labels += [span in right for span in spans]
+        for span, row in propose(text + " "):
+            features.append(row)
+            labels.append(span in right)
     return np.array(features, np.float64), np.array(labels, np.float64)
 
 
-def train(docs: DataFrame, sample: int = SAMPLE) -> PiiModel | None:
-    """Fit the trees on at most ``sample`` documents with numbers; None if there are none."""
-    x, y = examples([t.decode("utf-8", "replace") for t in sampled_texts(docs, "[0-9]{3}", sample)])
+def fit(texts: list[str]) -> PiiModel | None:
+    """Fit the trees and the limits; None if the texts confirm no number."""
+    x, y = examples(texts)
     if len(set(y.tolist())) < 2:
         return None
     held = np.arange(len(y)) % 4 == 0
@@ -192,6 +203,11 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> PiiModel | None:
     return PiiModel(trees, limits)
 
 
+def train(docs: DataFrame, sample: int = SAMPLE) -> PiiModel | None:
+    """Fit the model on at most ``sample`` documents with numbers; None if there are none."""
+    return fit([t.decode("utf-8", "replace") for t in sampled_texts(docs, "[0-9]{3}", sample)])
+
+
 def _joined(found: dict[str, list[Span]]) -> str:
     return ",".join(f"{kind}:{a}:{b}" for kind in KINDS for a, b in sorted(found[kind]))
 

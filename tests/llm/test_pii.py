@@ -1,5 +1,6 @@
 """Personal data against the plain patterns.  All numbers and addresses are made up."""
 
+import random
 import re
 
 from meridian.llm import pii
@@ -39,3 +40,28 @@ def test_numbers_lost_in_one_run_are_found(spark, odd_docs, no_docs):
     assert found[0].spans.count(":") == 6
     assert pii.train(odd_docs) is None and pii.find_personal_data(odd_docs, None).count() == odd_docs.count()
     assert pii.find_personal_data(no_docs, None).count() == 0
+
+
+def card(seed, size):
+    """An invented card number in groups of ``size`` digits."""
+    digits = str(random.Random(seed).randrange(4 * 10 ** 14, 5 * 10 ** 14))
+    digits += next(last for last in "0123456789" if pii.luhn(digits + last))
+    return " ".join(digits[i:i + size] for i in range(0, 16, size))
+
+
+def test_numbers_of_many_groups_are_found_in_one_run():
+    phone = "+33 (0)6 12 34 56 78"
+    model = pii.fit([f"word {phone} word {card(i, 2)} word {card(-i, 4)} word {PHONE} code=7f{i}1234567890abc"
+                     for i in range(1, 300)])
+    for first, second in ((phone, card(1000, 4)), (phone, card(1001, 2)), (PHONE, card(1002, 2))):
+        text = f"call {first} {second} now"
+        end = 5 + len(first)
+        assert pii.find([text.encode()], model)[-1] == (f"card:{end + 1}:{end + 1 + len(second)},phone:5:{end}",), text
+    zeros = "0" * 30 + "1.2.3.4"
+    assert ("ip", 4, 4 + len(zeros)) in [span for span, _ in pii.propose(f"999.{zeros}")]
+
+
+def test_long_runs_are_judged_in_linear_time():
+    model = pii.fit([f"word {CARD} word {PHONE} code=7f{i}1234567890abc" for i in range(50)])
+    for text in TEXTS[7:11]:
+        pii.find([text.encode()], model)
