@@ -4,6 +4,7 @@ import random
 import re
 
 from meridian.llm import pii
+from tests.llm.conftest import prose
 
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
@@ -65,3 +66,17 @@ def test_long_runs_are_judged_in_linear_time():
     model = pii.fit([f"word {CARD} word {PHONE} code=7f{i}1234567890abc" for i in range(50)])
     for text in TEXTS[7:11]:
         pii.find([text.encode()], model)
+    for text in ("a dot " * 20_000, "a at " * 20_000, " " * 50_000, "a at b" + " dot b" * 20_000, "( " * 20_000):
+        list(pii.propose_addresses(text))
+
+
+def test_national_numbers_and_altered_addresses_are_found():
+    model = pii.fit([f"{prose(i, 30)} at {prose(-i, 3)}. And {card(i, 4)} word {PHONE} to us.{i}@mail{i}.example.com. "
+                     f"Then code=7f{i}1234567890abc" for i in range(1, 300)])
+    for kind, own in (("phone", "(202) 555-0143"), ("phone", "202-555-0187"), ("email", "name [at] host.org"),
+                      ("email", "jane dot doe at host dot org"), ("email", "name @ host . org")):
+        text = f"{prose(900, 9)} {own}. Then more"
+        start = text.index(own)
+        assert pii.find([text.encode()], model)[-1] == (f"{kind}:{start}:{start + len(own)}",), text
+    for text in ("We met at noon. Then on 2019-12-31 we left", "from 12 500 000 to 1990-2000"):
+        assert pii.find([text.encode()], model)[-1] == ("",), text
