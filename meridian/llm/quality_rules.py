@@ -8,6 +8,7 @@ text, so a text's score is a sum of one looked-up value per word and word pair.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ MOST_REPEATED = 50  # percent of words in repeated windows
 WINDOW = 3
 KEEP_FROM = 0.5
 BUCKETS = 1 << 11
+PIECE = 1 << 16  # longer words are read in pieces of so many bytes
 FOLDS, HELD_OUT = 4, 2  # labels of this fold are never used
 GOOD_SAMPLE, POOR_SAMPLE = 2500, 2000
 
@@ -56,6 +58,23 @@ def letter_buckets(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return BUCKETS + (codes * 0x9E3779B1 >> 13) % BUCKETS, matrix > 0
 
 
+def word_letters(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Letter buckets of all words: (positions, buckets, which are real, real ones in the whole word).
+
+    A very long word comes in several pieces.  Each is read with the bytes beside it, so
+    that together they have the triples of the whole word.
+    """
+    for some, matrix in padded(words, PIECE):
+        letters, real = letter_buckets(matrix)
+        yield some, letters, real, np.maximum(real.sum(axis=1), 1)
+    for i, word in enumerate(words):
+        for at in range(0, len(word), PIECE) if len(word) > PIECE else ():
+            first = min(at, 1)
+            letters, real = letter_buckets(np.frombuffer(word[at - first:at + PIECE + 1], np.uint8)[None, :])
+            own = slice(first, first + PIECE)
+            yield np.array([i]), letters[:, own], real[:, own], np.array([max(len(word) - word.count(0), 1)])
+
+
 def pair_buckets(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Bucket of each word with the one before it, from their own buckets.
 
@@ -80,9 +99,8 @@ class NgramModel:
         """Per word its bucket, and the weights of itself and, on average, of its letters."""
         buckets = word_buckets(words)
         values = self.weights[buckets].astype(np.float64)
-        for some, matrix in padded(words):
-            letters, real = letter_buckets(matrix)
-            values[some] += (self.weights[letters] * real).sum(axis=1) / np.maximum(real.sum(axis=1), 1)
+        for some, letters, real, number in word_letters(words):
+            values[some] += (self.weights[letters] * real).sum(axis=1) / number
         return np.column_stack([buckets, values])
 
     def margins(self, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -105,9 +123,8 @@ def ngram_shares(texts: list[bytes]) -> np.ndarray:
         own = word_buckets(words)
         np.add.at(row, own, 1 / len(words))
         np.add.at(row, pair_buckets(own, np.array([len(words)])), 1 / len(words))
-        for _, matrix in padded(words):
-            letters, real = letter_buckets(matrix)
-            share = real / np.maximum(real.sum(axis=1, keepdims=True), 1) / len(words)
+        for _, letters, real, number in word_letters(words):
+            share = real / number[:, None] / len(words)
             row += np.bincount(letters.ravel(), share.ravel(), len(row)).astype(np.float32)
     return rows
 

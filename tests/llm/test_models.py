@@ -99,6 +99,18 @@ def test_statistics_read_the_longest_word_anywhere():
     assert quality_trees.statistics(text + b" " + b"x" * 900)[-2] == 900
 
 
+def test_letters_of_very_long_words_count():
+    word = prose(6, 60_000).replace(" ", "").encode()
+    assert len(word) > 2 * quality_rules.PIECE
+    letters, _ = quality_rules.letter_buckets(np.frombuffer(word, np.uint8)[None, :])
+    weights = np.random.default_rng(2).random(3 * quality_rules.BUCKETS + 1)
+    model = quality_rules.NgramModel(weights, np.array([1.0, 0.0]))
+    bucket, value = model.word_values([b"short", word])[1]
+    assert np.isclose(value, weights[int(bucket)] + weights[letters].mean())
+    row = quality_rules.ngram_shares([word])[0]
+    assert np.isclose(row[quality_rules.BUCKETS:2 * quality_rules.BUCKETS].sum(), 1, atol=1e-4)
+
+
 def test_trees_learn_an_interaction():
     x = np.random.default_rng(1).random((2000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
