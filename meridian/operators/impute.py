@@ -15,6 +15,8 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meridian.functions.geo import is_located
+from meridian.operators.neighbourhood import CROWDED, FEW, dense_median, most_pairs_in_a_cell
 from meridian.operators.rollup import exact_median
 from meridian.operators.spatial import within_radius
 from meridian.session import cut_lineage
@@ -53,10 +55,31 @@ def donor_pairs(located: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> Dat
     return pairs.select("unfilled_place_id", "donor_place_id", "donor_price", "distance_km")
 
 
-def neighbour_median(located: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
-    """Median donor price over in-range pairs, per recipient id with any donor."""
-    return (donor_pairs(located, radius_km)
-            .groupBy("unfilled_place_id")
+def neighbour_median(located: DataFrame, radius_km: float = DEFAULT_RADIUS_KM, crowded: int = CROWDED,
+                     few: int = FEW) -> DataFrame:
+    """Median donor price over in-range pairs, per recipient id with any donor.
+
+    Where cells may hold more than ``crowded`` pairs, prices are counted per grid cell
+    instead of pairing places (see ``neighbourhood``).  Ids whose rows lie in several
+    positions take all their pairs together; those few are paired in any case.
+    """
+    recipients, donors = _recipients(located), _donors(located)
+    here, there = ("_ulat", "_ulon"), ("_dlat", "_dlon")
+    if most_pairs_in_a_cell(recipients, donors, radius_km, here, there) <= crowded:
+        return _pair_median(donor_pairs(located, radius_km))
+    place = F.struct(F.col("_ulat").alias("lat"), F.col("_ulon").alias("lon"))
+    spread = cut_lineage(recipients.where(is_located(*here)).groupBy("unfilled_place_id")
+                         .agg(F.min(place).alias("first"), F.max(place).alias("last")))
+    single = spread.where(F.col("first") == F.col("last")).select(F.col("unfilled_place_id").alias("id"), "first.*")
+    moved = recipients.join(spread.where(F.col("first") != F.col("last")), "unfilled_place_id", "left_semi")
+    prices = donors.select(F.col("donor_price").alias("price"), F.col("_dlat").alias("dlat"), F.col("_dlon").alias("dlon"))
+    counted = dense_median(single, prices, radius_km, crowded, few).select(
+        F.col("id").alias("unfilled_place_id"), F.col("median").alias("unfilled_representative_nightly_price"))
+    return counted.unionByName(_pair_median(within_radius(moved, donors, radius_km, here, there)))
+
+
+def _pair_median(pairs: DataFrame) -> DataFrame:
+    return (pairs.groupBy("unfilled_place_id")
             .agg(exact_median("donor_price").alias("unfilled_representative_nightly_price")))
 
 

@@ -7,8 +7,9 @@ radius are at most one cell apart on every axis, so the right side is
 replicated into its 27 neighbouring cells and the join becomes an ordinary
 hash or sort-merge equi-join on the cell, followed by the exact haversine
 predicate.  Poles and the antimeridian need no special case, each pair meets
-exactly once, and the plan stays partitionable: adaptive execution can split a
-crowded cell across tasks.
+exactly once.  Cells are measured before they are joined: one with more pairs
+than a task should compare is cut into tiles of bounded size, which are joined
+apart from each other.
 
 Nearest-neighbour searches run the same join at growing radii: a row whose k
 nearest candidates all lie within the current radius is final, and only the
@@ -33,6 +34,11 @@ _CELL = ("_gx", "_gy", "_gz")
 _UNIT = ("_ux", "_uy", "_uz")
 _RUNIT = ("_vx", "_vy", "_vz")
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
+_TILE = ("_lt", "_rt")
+# Rows of each side in one tile of a crowded cell.
+TILE_ROWS = 2000
+# Crowded cells of which the list is sent to every task; a longer list is joined by shuffling.
+MOST_SENT = 100_000
 
 
 def cell_width(radius_km: float) -> float:
@@ -66,22 +72,47 @@ def _chord_within(width: Column | float) -> Column:
     return sq <= width * width
 
 
+def crowded_cells(lhs: DataFrame, rhs: DataFrame, tile_rows: int) -> DataFrame:
+    """Cells with more pairs than one tile, and into how many parts each side is cut there."""
+    sides = [side.groupBy(*_CELL).agg(F.count(F.lit(1)).alias(n)) for side, n in ((lhs, "_l"), (rhs, "_r"))]
+    return (sides[0].join(sides[1], list(_CELL)).where(F.col("_l") * F.col("_r") > tile_rows * tile_rows)
+            .select(*_CELL, *(F.ceil(F.col(n) / tile_rows).cast("int").alias(t) for n, t in zip(("_l", "_r"), _TILE))))
+
+
+def _into_tiles(side: DataFrame, crowded: DataFrame, sent: bool, own: str, other: str) -> DataFrame:
+    """Give each row of a crowded cell one part of its own side and every part of the other."""
+    content = [F.col(f"`{c}`") for c in side.columns]
+    parts = side.join(F.broadcast(crowded) if sent else crowded, list(_CELL), "left")
+    cut = parts.select(*content, F.pmod(F.xxhash64(*content), F.coalesce(own, F.lit(1))).cast("int").alias(own),
+                       F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)).alias(other))
+    # A join on the cell alone would leave all tiles of a cell in one partition.
+    return cut if sent else cut.repartition(*_CELL, *_TILE)
+
+
 def within_radius(left: DataFrame, right: DataFrame, radius_km: float,
                   left_coords: tuple[str, str], right_coords: tuple[str, str],
-                  distance_col: str = "distance_km") -> DataFrame:
+                  distance_col: str = "distance_km", tile_rows: int = TILE_ROWS) -> DataFrame:
     """All (left row, right row) pairs at most ``radius_km`` apart, with the distance.
 
     Column names of the two sides must not overlap.  Rows with a missing or
     non-finite coordinate match nothing.  Duplicate rows on either side give
     duplicate pairs.  Candidates sharing a cell are first screened by the
     chord between their unit vectors, and only survivors get the exact
-    haversine test.
+    haversine test.  No task compares more than ``tile_rows`` rows of each side
+    for one crowded cell.
     """
     (llat, llon), (rlat, rlon) = left_coords, right_coords
     lhs = with_cell(left, llat, llon, radius_km)
     rhs = with_neighbour_cells(right, rlat, rlon, radius_km)
+    keys = list(_CELL)
+    crowded = crowded_cells(lhs, rhs, tile_rows)
+    if not crowded.isEmpty():
+        crowded = cut_lineage(crowded)
+        sent = crowded.count() <= MOST_SENT
+        lhs, rhs = _into_tiles(lhs, crowded, sent, *_TILE), _into_tiles(rhs, crowded, sent, *_TILE[::-1])
+        keys += _TILE
     distance = haversine_km(llat, llon, rlat, rlon)
-    return (lhs.join(rhs, list(_CELL))
+    return (lhs.join(rhs, keys)
             .where(_chord_within(cell_width(radius_km)))
             .select(*left.columns, *right.columns, distance.alias(distance_col))
             .where(F.col(distance_col) <= F.lit(float(radius_km))))
