@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 PRICE = "representative_nightly_price"
 
 
-def _check_keys(keys) -> list[str]:
+def check_keys(keys) -> list[str]:
+    """Key columns as a list; an upsert without any is an error."""
     keys = [keys] if isinstance(keys, str) else list(keys or [])
     if not keys:
         raise ValueError("an upsert needs at least one key column")
@@ -26,7 +27,7 @@ def _check_keys(keys) -> list[str]:
 
 def upsert_survivors(target: DataFrame, batch: DataFrame, keys) -> DataFrame:
     """Target rows whose key equals no batch key (NULL keys always survive)."""
-    keys = _check_keys(keys)
+    keys = check_keys(keys)
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()

@@ -29,10 +29,8 @@ from meridian.operators.hierarchy import ancestor_closure
 from meridian.operators.impute import (DEFAULT_RADIUS_KM, attach_coordinates, fallback_fill,
                                        fill_audit, neighbour_median)
 from meridian.operators.rollup import subtree_median
-from meridian.operators.warehouse import batch_load_time, stamp
 from meridian.session import cut_lineage
 from meridian.sources.files import FileTable
-from meridian.sources.tables import WAREHOUSE_SCHEMA, read_table
 
 
 @dataclass
@@ -75,13 +73,8 @@ def enrich_places(place: DataFrame, hotel: DataFrame, radius_km: float = DEFAULT
 
 def load_batch(enriched: DataFrame, table: FileTable, mode: str = "upsert") -> str:
     """Stamp the batch with one load time and upsert or append it into a file table."""
-    current = table.read() if table.exists() else None
-    batch = stamp(enriched, batch_load_time(current))
-    if mode == "upsert":
-        return table.upsert(batch, ["place_id"])
-    if mode == "append":
-        return table.append(batch)
-    raise ValueError(f"unknown load mode {mode!r}")
+    from meridian.sources.endpoints import FileTableSink
+    return FileTableSink(table.spark, table.location).load(enriched, ["place_id"], mode)
 
 
 def run_job(source, sink, radius_km: float = DEFAULT_RADIUS_KM, mode: str = "upsert"):
@@ -97,9 +90,13 @@ def run_job(source, sink, radius_km: float = DEFAULT_RADIUS_KM, mode: str = "ups
 
 def run_enrichment(spark: SparkSession, source_dir: str, table_location: str,
                    radius_km: float = DEFAULT_RADIUS_KM, mode: str = "upsert") -> FileTable:
-    """The job from a folder of Parquet tables into a versioned file table."""
+    """The job from a folder of Parquet tables into a versioned file table.
+
+    It is the table's only load while it runs, and first discards what stopped runs left.
+    """
     from meridian.sources.endpoints import FileTableSink, ParquetSource
     sink = FileTableSink(spark, table_location)
+    sink.table.discard_leftovers()
     run_job(ParquetSource(spark, source_dir), sink, radius_km, mode)
     return sink.table
 

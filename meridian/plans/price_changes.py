@@ -189,10 +189,15 @@ def with_spans(loads: DataFrame) -> DataFrame:
 
 
 def add_load(history: FileTable, enriched: DataFrame, loaded_at: datetime) -> None:
-    """Add a load to the price history; a load repeated with the same time replaces itself."""
+    """Add a load to the price history; a load repeated with the same time replaces itself.
+
+    Only spans that reach beyond the load time can change: each place's open one, and later
+    ones if an old load is added afterwards.  They alone are written again.
+    """
     batch = enriched.select("place_id", PRICE, F.lit(loaded_at).alias("valid_from"))
-    others = history.read().drop("valid_to").join(batch, ["place_id", "valid_from"], "left_anti")
-    history.replace(with_spans(others.unionByName(batch)))
+    later = history.read().where(F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(loaded_at))).drop("valid_to")
+    others = later.where(F.col("valid_from") != F.lit(loaded_at)).join(batch.select("place_id"), "place_id", "left_semi")
+    history.upsert(with_spans(others.select(*batch.columns).unionByName(batch)), ["place_id", "valid_from"])
 
 
 def enriched_place_history(spark: SparkSession, data_dir: str, loaded_at: datetime = NEW_LOAD,

@@ -1,5 +1,6 @@
 """Warehouse jobs: what an upsert keeps, the appended batch, duplicate keys,
-deduplication, the price diff against the new batch, and the partitioned export.
+deduplication, the price diff against the new batch, loads by region, and the
+partitioned export.
 
 Functions of (session, data folder) return DataFrames; the functions taking a
 ``FileTable`` rewrite that table atomically.
@@ -7,14 +8,16 @@ Functions of (session, data folder) return DataFrames; the functions taking a
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.paths import path_ids
 from meridian.operators import warehouse as wh
-from meridian.plans.enrichment import enrich_places
+from meridian.plans.enrichment import enrich_places, load_batch
 from meridian.plans.pricing import NEAR_PAIRS_SQL
-from meridian.session import scratch_path
+from meridian.session import cut_lineage, scratch_path
 from meridian.sources.files import FileTable
 from meridian.sources.tables import read_table
 
@@ -100,6 +103,25 @@ def root_ids(place: DataFrame) -> DataFrame:
             .groupBy("place_id").agg(F.min("root").alias("root_id")))
 
 
+def load_regions(table: FileTable, enriched: DataFrame, place: DataFrame, at_once: int = 8) -> list[str]:
+    """Load the prices of every top-level region as an upsert of its own, several at the same time.
+
+    Places without a region are a load of their own.  Readers see each load whole or not at
+    all, and none undoes another.  A load that fails leaves nothing; the others are finished
+    before its error is raised.  Returns the versions published.
+    """
+    rows = cut_lineage(enriched.join(root_ids(place), "place_id", "left").select("place_id", PRICE, "root_id"))
+    regions = [r["root_id"] for r in rows.select("root_id").distinct().collect()]  # top-level places only
+
+    def load(region) -> str:
+        part = rows.where(F.col("root_id").eqNullSafe(F.lit(region).cast("bigint"))).drop("root_id")
+        return load_batch(part, table)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        loads = [pool.submit(load, region) for region in regions]
+    return [each.result() for each in loads]
+
+
 def export_by_root(spark: SparkSession, data_dir: str, location: str) -> FileTable:
     """Write the enriched prices split into one folder per top-level ancestor.
 

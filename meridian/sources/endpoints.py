@@ -51,18 +51,25 @@ class JdbcSource:
 
 
 class FileTableSink:
-    """A versioned Parquet table; loads are published atomically."""
+    """A versioned Parquet table; loads are published atomically and write their batch only."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.table = FileTable(spark, location, WAREHOUSE_SCHEMA)
 
+    def next_load_time(self) -> int:
+        """A load time after all earlier ones; the table is only read if it does not note the last."""
+        noted = self.table.notes().get("loaded_at")
+        if noted is None:
+            return batch_load_time(self.table.read() if self.table.exists() else None)
+        return max(batch_load_time(None), noted + 1)
+
     def load(self, batch: DataFrame, keys=("place_id",), mode: str = "upsert") -> str:
-        current = self.table.read() if self.table.exists() else None
-        stamped = stamp(batch, batch_load_time(current))
+        load_time = self.next_load_time()
+        stamped, notes = stamp(batch, load_time), {"loaded_at": load_time}
         if mode == "upsert":
-            return self.table.upsert(stamped, list(keys))
+            return self.table.upsert(stamped, list(keys), notes)
         if mode == "append":
-            return self.table.append(stamped)
+            return self.table.append(stamped, notes=notes)
         raise ValueError(f"unknown load mode {mode!r}")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -59,3 +60,34 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         out.close()
     if not fs.rename(tmp, p):
         raise IOError(f"could not publish {path}")
+
+
+def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file whole, unless ``path`` exists; of several writers one succeeds.
+
+    Needs a file system whose rename does not overwrite, as HDFS has.  Local files are linked
+    into place, because a local rename overwrites.
+    """
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return False
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    try:
+        if str(fs.getUri().getScheme()) == "file":
+            source, target = (jvm.java.io.File(x.toUri().getPath()).toPath() for x in (tmp, p))
+            jvm.java.nio.file.Files.createLink(target, source)
+            return True
+        return bool(fs.rename(tmp, p))
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    finally:
+        if fs.exists(tmp):
+            fs.delete(tmp, False)

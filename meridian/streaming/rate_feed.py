@@ -131,17 +131,21 @@ def start_latest_prices(feed: DataFrame, latest: FileTable, checkpoint: str,
 
     The aggregation's state holds one row per hotel; each micro-batch emits
     the hotels it changed, which are upserted into ``latest`` by hotel id
-    (replaying a batch rewrites the same rows).  With ``hotel`` and
-    ``merged``, the merged hotel table is republished after every batch, and
-    ``on_merged`` is called with it.
+    (replaying a batch replaces the same rows).  With ``hotel`` and
+    ``merged``, the same hotels are brought up to date in the merged hotel
+    table, and ``on_merged`` is called with it.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = cut_lineage(batch)  # read several times, but its stateful step runs once
         if batch.isEmpty():
             return
-        latest.upsert(batch.select("hotel_id", "update_id", "price", "observed_at"), ["hotel_id"])
+        batch = batch.select("hotel_id", "update_id", "price", "observed_at")
+        latest.upsert(batch, ["hotel_id"])
         if hotel is not None and merged is not None:
-            merged.replace(merge_latest(hotel, latest.read()))
+            if not merged.exists():
+                merged.replace(hotel)
+            updated = hotel.join(batch.select("hotel_id"), "hotel_id", "left_semi").select(*hotel.columns)
+            merged.upsert(merge_latest(updated, batch), ["hotel_id"])
             if on_merged is not None:
                 on_merged(merged.read(), batch_id)
 
