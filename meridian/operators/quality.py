@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.functions.geo import haversine_km
-from meridian.functions.paths import path_prefix, path_tokens
+from meridian.functions.paths import path_ids, path_prefix, path_tokens
 from meridian.functions.prices import sentinel_to_null
 from meridian.operators.rollup import grouped_median
 
@@ -53,7 +53,7 @@ def path_problems(place: DataFrame) -> DataFrame:
     """
     versions = place.dropDuplicates(["place_id", "updated_at"])
     tokens = path_tokens("navigation_path")
-    ints = F.transform(tokens, lambda t: t.try_cast("bigint"))
+    ints = path_ids("navigation_path", strict=False)
     position = F.array_position(ints, F.col("place_id"))
     before = F.when(position > 0, F.slice(ints, 1, (position - 1).cast("int"))).otherwise(ints)
     staged = versions.select("*", tokens.alias("_tokens"), ints.alias("_ints"),
@@ -98,8 +98,7 @@ def latest_rows(df: DataFrame, key: str, order: str = "updated_at") -> DataFrame
 def canonical_path(place_id="place_id", path="navigation_path"):
     """'/' + tokens up to and including the first own id, joined by '/', + '/'."""
     tokens = path_tokens(path)
-    ints = F.transform(tokens, lambda t: t.try_cast("bigint"))
-    position = F.array_position(ints, F.col(place_id)).cast("int")
+    position = F.array_position(path_ids(path, strict=False), F.col(place_id)).cast("int")
     return F.concat(F.lit("/"), F.array_join(F.slice(tokens, 1, position), "/"), F.lit("/"))
 
 

@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from meridian.functions.prices import sentinel_to_null, to_double
+from meridian.operators.selection import median_by_ranges
+from meridian.session import cut_lineage
 
 PRICE_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
+# Distinct values of one group that a task may hold.
+MOST_VALUES = 1_000_000
 
 
 def _ancestors(closure: DataFrame) -> DataFrame:
@@ -47,17 +51,32 @@ def exact_median(value: str, weight: str | None = None):
     return F.percentile(value, 0.5, F.col(weight)) if weight else F.percentile(value, 0.5)
 
 
-def grouped_median(hotel: DataFrame) -> DataFrame:
-    """Median and number of non-NULL prices of the hotels mapped to each place."""
-    return (_mapped(hotel).groupBy("place_id")
-            .agg(F.percentile("nightly_price", 0.5).alias("median_price"),
-                 F.count("nightly_price").alias("n_prices")))
+def grouped_median(hotel: DataFrame, most_values: int = MOST_VALUES) -> DataFrame:
+    """Median and number of non-NULL prices of the hotels mapped to each place.
+
+    Places with more than ``most_values`` distinct prices are searched range by range, so
+    no task holds all of them at once.
+    """
+    plain = lambda rows: rows.groupBy("place_id").agg(
+        exact_median("nightly_price").alias("median_price"), F.count("nightly_price").alias("n_prices"))
+    counts = price_counts(hotel)
+    large = counts.groupBy("place_id").agg(F.count(F.lit(1)).alias("values")).where(F.col("values") > most_values)
+    if large.isEmpty():
+        return plain(_mapped(hotel))
+    large = cut_lineage(large.select("place_id"))
+    many = cut_lineage(counts.join(large, "place_id", "left_semi"))
+    searched = median_by_ranges(many, "place_id", "nightly_price", "n").withColumnRenamed("median", "median_price")
+    return (plain(_mapped(hotel).join(large, "place_id", "left_anti"))
+            .unionByName(searched.join(many.groupBy("place_id").agg(F.sum("n").alias("n_prices")), "place_id")))
 
 
 def _rolled_price_counts(closure: DataFrame, hotel: DataFrame) -> DataFrame:
     """(parent_place_id, nightly_price, n) over each subtree's raw prices."""
-    return (closure.join(price_counts(hotel), "place_id")
-            .select("parent_place_id", "nightly_price", "n"))
+    return _rolled_counts(closure, price_counts(hotel))
+
+
+def _rolled_counts(closure: DataFrame, counts: DataFrame) -> DataFrame:
+    return closure.join(counts, "place_id").select("parent_place_id", "nightly_price", "n")
 
 
 def subtree_median(closure: DataFrame, hotel: DataFrame, null_sentinel: float | None = None) -> DataFrame:
@@ -67,17 +86,22 @@ def subtree_median(closure: DataFrame, hotel: DataFrame, null_sentinel: float |
     (-1): medians equal to it become NULL too.  By default a true median of
     -1 is kept.
     """
-    medians = (_rolled_price_counts(closure, hotel)
-               .groupBy("parent_place_id")
-               .agg(exact_median("nightly_price", "n").alias("representative_nightly_price"))
-               .withColumnRenamed("parent_place_id", "place_id"))
-    out = _ancestors(closure).join(medians, "place_id", "left")
+    out = subtree_median_of_counts(closure, price_counts(hotel))
     if null_sentinel is not None:
         out = out.withColumn("representative_nightly_price",
                              sentinel_to_null("representative_nightly_price", null_sentinel))
     return out
 
 
+def subtree_median_of_counts(closure: DataFrame, counts: DataFrame) -> DataFrame:
+    """``subtree_median`` of hotels given as ``price_counts``."""
+    medians = (_rolled_counts(closure, counts)
+               .groupBy("parent_place_id")
+               .agg(exact_median("nightly_price", "n").alias("representative_nightly_price"))
+               .withColumnRenamed("parent_place_id", "place_id"))
+    return _ancestors(closure).join(medians, "place_id", "left")
+
+
 def subtree_price_quantiles(closure: DataFrame, hotel: DataFrame,
                             quantiles=PRICE_QUANTILES) -> DataFrame:
     """Exact, linearly interpolated price quantiles per subtree."""

@@ -18,7 +18,7 @@ from meridian.sources.tables import read_table
 PLACE_PATH_VALIDATION_SQL = """
 WITH v AS (SELECT DISTINCT ON (place_id, updated_at) * FROM place),
 t AS (SELECT *, list_filter(string_split(navigation_path, '/'), lambda x: x <> '') AS tok FROM v),
-i AS (SELECT *, list_transform(tok, lambda x: TRY_CAST(x AS BIGINT)) AS ints FROM t),
+i AS (SELECT *, list_transform(tok, lambda x: CASE WHEN regexp_full_match(x, '[+-]?[0-9]+') THEN TRY_CAST(x AS BIGINT) END) AS ints FROM t),
 pos AS (SELECT *, coalesce(list_position(ints, place_id), 0) AS k FROM i),
 b AS (SELECT *, list_filter(CASE WHEN k > 0 THEN ints[1:k - 1] ELSE ints END, lambda x: x IS NOT NULL) AS before
       FROM pos),
@@ -42,7 +42,7 @@ SELECT place_id, updated_at, problems FROM codes WHERE len(problems) > 0"""
 PLACE_CLEAN_SQL = """
 WITH cur AS (SELECT * FROM place QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY updated_at DESC) = 1),
 t AS (SELECT *, list_filter(string_split(navigation_path, '/'), lambda x: x <> '') AS tok FROM cur),
-i AS (SELECT *, list_transform(tok, lambda x: TRY_CAST(x AS BIGINT)) AS ints FROM t),
+i AS (SELECT *, list_transform(tok, lambda x: CASE WHEN regexp_full_match(x, '[+-]?[0-9]+') THEN TRY_CAST(x AS BIGINT) END) AS ints FROM t),
 k AS (SELECT *, coalesce(list_position(ints, place_id), 0) AS k FROM i)
 SELECT place_id, '/' || array_to_string(tok[1:k], '/') || '/' AS navigation_path, latitude, longitude,
        place_type, place_category, place_group, place_name, updated_at

@@ -150,6 +150,8 @@ class FileTable:
                 runs.append((number, []))
             runs[-1][1].extend(self._paths(layer))
         runs = [(number, paths) for number, paths in runs if paths]
+        if not runs:
+            return self._scan(self._paths(replace(self.manifest().layers[0], groups=None))).limit(0)
         if len(runs) == 1:
             return self._scan(runs[0][1])
         rows = reduce(DataFrame.unionByName, (self._scan(paths).withColumn("_run", F.lit(n)) for n, paths in runs))
@@ -169,6 +171,23 @@ class FileTable:
             raise FileNotFoundError(f"no published version of the table at {self.location}")
         return self._merged(layers)
 
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """The table without groups of rows that cannot hold any of ``keys``, a column named as the key.
+
+        Rows with other keys may come too.
+        """
+        layers = self.manifest().layers
+        if self.key is None or all(layer.groups is None for layer in layers):
+            return self.read()
+        wanted = self._groups_of(keys)
+        return self._merged([layer if layer.groups is None else replace(layer, groups=tuple(g for g in layer.groups if g in wanted))
+                             for layer in layers])
+
+    def _groups_of(self, rows: DataFrame) -> set[str]:
+        """Names of the groups that rows belong to, at most one per group of the table."""
+        group = F.concat(F.lit(f"{_GROUP}="), F.pmod(F.xxhash64(self.key), F.lit(self.groups)).cast("string"))
+        return {r[0] for r in rows.select(group).distinct().collect()}
+
     def read_or_empty(self) -> DataFrame:
         """The table, or no rows of its declared schema when nothing was published yet."""
         return self.read() if self.exists() else self.spark.createDataFrame([], self.schema)
@@ -291,9 +310,7 @@ class FileTable:
         by_key = all(not layer.replaces or self.key in layer.replaces for layer in changes)
         if self.key is None or not grouped or not changes or not by_key or layers[:len(grouped)] != tuple(grouped):
             return [], list(layers)
-        group = F.concat(F.lit(f"{_GROUP}="), F.pmod(F.xxhash64(self.key), F.lit(self.groups)).cast("string"))
-        paths = [path for layer in changes for path in self._paths(layer)]
-        touched = {r[0] for r in self._scan(paths).select(group).distinct().collect()}  # one name per group at most
+        touched = self._groups_of(self._scan([path for layer in changes for path in self._paths(layer)]))
         part = lambda inside: [replace(layer, groups=names) for layer in grouped
                                if (names := tuple(g for g in layer.groups if (g in touched) == inside))]
         return part(False), [*part(True), *changes]

@@ -116,7 +116,8 @@ def hourly_activity(updates: DataFrame) -> DataFrame:
 
 # -- streaming jobs -------------------------------------------------------------
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+def run_stream(writer, checkpoint: str, available_now: bool = True):
+    """Start a stream; with ``available_now`` run it until everything that has arrived is processed."""
     writer = writer.option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
@@ -150,20 +151,20 @@ def start_latest_prices(feed: DataFrame, latest: FileTable, checkpoint: str,
                 on_merged(merged.read(), batch_id)
 
     writer = latest_by_hotel(feed).writeStream.outputMode("update").foreachBatch(apply)
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def start_dedup(feed: DataFrame, location: str, checkpoint: str, available_now: bool = True):
     """Write each update id once to a Parquet folder; seen ids are kept in state."""
     writer = feed.dropDuplicates(["update_id"]).writeStream.format("parquet").option("path", location)
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def start_late_updates(feed: DataFrame, location: str, checkpoint: str, threshold_seconds: int = 3600,
                        available_now: bool = True):
     writer = (late_updates(feed.dropDuplicates(["update_id"]), threshold_seconds)
               .writeStream.format("parquet").option("path", location))
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def start_rejects(feed: DataFrame, hotel: DataFrame, location: str, checkpoint: str,
@@ -171,7 +172,7 @@ def start_rejects(feed: DataFrame, hotel: DataFrame, location: str, checkpoint:
     """Write rejected updates with their reasons to a quarantine folder."""
     writer = (reject_reasons(feed.dropDuplicates(["update_id"]), hotel)
               .writeStream.format("parquet").option("path", location))
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def start_hourly(feed: DataFrame, updates: FileTable, hourly: FileTable, checkpoint: str,
@@ -200,7 +201,7 @@ def start_hourly(feed: DataFrame, updates: FileTable, hourly: FileTable, checkpo
         hourly.upsert(cells, ["window_start", "channel"])
 
     writer = feed.dropDuplicates(["update_id"]).writeStream.foreachBatch(apply)
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 # -- jobs of (session, data folder), run to the end of the feed ------------------
