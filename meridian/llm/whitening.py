@@ -33,6 +33,9 @@ FURTHEST = 1 << 50
 COMPONENTS = 16
 # Eigenvalues below this share of the largest are rounding, not directions of the data.
 NEGLIGIBLE = 1e-12
+# Vectors per task when sums are taken.  A task returns one sum for each pair of dimensions, which
+# is worth it only for many vectors.
+TASK_ROWS = 20_000
 _EXACT = DecimalType(38, 0)
 _WORD = 1 << 62
 
@@ -184,6 +187,7 @@ def whiten(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", comp
     share_package(rows.sparkSession)
     usable = usable_vectors(rows.select(F.col(f"`{key}`").alias("key"), F.col(f"`{vector}`").alias("vector")), "vector")
     distinct = cut_lineage(usable.select("steps").distinct())
+    distinct = distinct.coalesce(max(1, distinct.count() // TASK_ROWS))
     model = fit(distinct, components)
     schema = StructType([
         StructField(key, rows.schema[key].dataType), StructField("component", IntegerType()),
