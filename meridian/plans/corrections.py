@@ -1,8 +1,7 @@
-"""Representative prices brought up to date where hotel prices changed, and nowhere else.
+"""Taking back faulty deliveries of the rate feed.
 
-A changed hotel price reaches the medians of the places above it, and through a changed median
-the unpriced places within the fill radius.  Only those are computed again; the result equals
-that of a full run.  Taking back a faulty delivery of the rate feed is such a change.
+Hotels return to their latest remaining observation, and only prices that they can reach are
+computed again (see ``enrichment.refreshed_prices``).
 """
 
 from __future__ import annotations
@@ -12,11 +11,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.operators.hierarchy import ancestor_closure
-from meridian.operators.impute import DEFAULT_RADIUS_KM, PRICE, attach_coordinates, fallback_fill, neighbour_median
-from meridian.operators.rollup import subtree_median
-from meridian.operators.spatial import within_radius
-from meridian.plans.enrichment import enrichment_stages, load_batch
+from meridian.operators.impute import DEFAULT_RADIUS_KM, PRICE
+from meridian.plans.enrichment import enrichment_stages, load_batch, refreshed_prices
 from meridian.plans.price_changes import places_of_changed_hotels
 from meridian.session import cut_lineage, scratch_path
 from meridian.sources.files import FileTable
@@ -40,33 +36,6 @@ WHERE f.representative_nightly_price IS DISTINCT FROM r.representative_nightly_p
   AND NOT coalesce(abs(f.representative_nightly_price / r.representative_nightly_price - 1) < 1e-9, false)"""
 
 
-def refreshed_prices(place: DataFrame, hotel: DataFrame, medians: DataFrame, changed_places: DataFrame,
-                     radius_km: float = DEFAULT_RADIUS_KM) -> tuple[DataFrame, DataFrame]:
-    """Subtree medians and representative prices of the places that changed hotel prices can reach.
-
-    ``medians`` are the subtree medians before the change, ``hotel`` the hotels after it and
-    ``changed_places`` the places of the hotels that differ.  Returns two tables of (place_id,
-    price): the medians above those places, and the prices of all places whose median changed
-    or that have no median and lie within ``radius_km`` of one that changed.
-    """
-    closure = ancestor_closure(place)
-    touched = cut_lineage(closure.join(changed_places, "place_id", "left_semi").select("parent_place_id").distinct())
-    fresh = cut_lineage(subtree_median(closure.join(touched, "parent_place_id", "left_semi"), hotel))
-    above = touched.withColumnRenamed("parent_place_id", "place_id")
-    before = medians.join(above, "place_id", "left_semi").select("place_id", F.col(PRICE).alias("_before"))
-    moved = cut_lineage(fresh.join(before, "place_id", "left").where(~F.col("_before").eqNullSafe(F.col(PRICE)))
-                        .select("place_id", PRICE))
-    current = medians.select("place_id", PRICE).join(above, "place_id", "left_anti").unionByName(fresh)
-    located = cut_lineage(attach_coordinates(current, place))
-    unpriced = located.where(F.col(PRICE).isNull()).select("place_id", "latitude", "longitude")
-    sources = attach_coordinates(moved, place).select(F.col("latitude").alias("_mlat"), F.col("longitude").alias("_mlon")).distinct()
-    near = within_radius(unpriced, sources, radius_km, ("latitude", "longitude"), ("_mlat", "_mlon")).select("place_id")
-    concerned = cut_lineage(near.unionByName(moved.select("place_id")).distinct())
-    asking = located.join(concerned, "place_id", "left_semi").where(F.col(PRICE).isNull())
-    neighbours = neighbour_median(asking.unionByName(located.where(F.col(PRICE).isNotNull())), radius_km)
-    return fresh, fallback_fill(current.join(concerned, "place_id", "left_semi"), neighbours)
-
-
 def take_back(feed: DataFrame, faulty: DataFrame, listed: DataFrame, place: DataFrame, hotels: FileTable,
               warehouse: FileTable, medians: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
     """Undo updates of the feed in the hotel table and the warehouse, as if they had never arrived.
@@ -77,7 +46,7 @@ def take_back(feed: DataFrame, faulty: DataFrame, listed: DataFrame, place: Data
     they can reach are loaded.  Returns those (place_id, price).
     """
     ids = cut_lineage(faulty.where(F.col("hotel_id").isNotNull()).select("hotel_id").distinct())
-    before = cut_lineage(hotels.read().join(ids, "hotel_id", "left_semi"))
+    before = cut_lineage(hotels.read_for(ids).join(ids, "hotel_id", "left_semi"))
     after = cut_lineage(merge_latest(listed.join(ids, "hotel_id", "left_semi").select(*listed.columns),
                                      latest_by_hotel(feed.join(ids, "hotel_id", "left_semi"))))
     hotels.upsert(after, ["hotel_id"])

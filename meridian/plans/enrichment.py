@@ -24,11 +24,13 @@ import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meridian.operators.hierarchy import ancestor_closure
-from meridian.operators.impute import (DEFAULT_RADIUS_KM, attach_coordinates, fallback_fill,
+from meridian.operators.impute import (DEFAULT_RADIUS_KM, PRICE, attach_coordinates, fallback_fill,
                                        fill_audit, neighbour_median)
 from meridian.operators.rollup import subtree_median
+from meridian.operators.spatial import within_radius
 from meridian.session import cut_lineage
 from meridian.sources.files import FileTable
 
@@ -71,6 +73,36 @@ def enrich_places(place: DataFrame, hotel: DataFrame, radius_km: float = DEFAULT
     return enrichment_stages(place, hotel, radius_km).enriched
 
 
+def refreshed_prices(place: DataFrame, hotel: DataFrame, medians: DataFrame, changed_places: DataFrame,
+                     radius_km: float = DEFAULT_RADIUS_KM) -> tuple[DataFrame, DataFrame]:
+    """Subtree medians and representative prices of the places that changed hotel prices can reach.
+
+    A changed hotel price reaches the medians of the places above it, and through a changed
+    median the unpriced places within ``radius_km``.  The result equals that of a full run.
+
+    ``medians`` are the subtree medians before the change, ``hotel`` the hotels after it and
+    ``changed_places`` the places of the hotels that differ.  Returns two tables of (place_id,
+    price): the medians above those places, and the prices of all places whose median changed
+    or that have no median and lie within ``radius_km`` of one that changed.
+    """
+    closure = ancestor_closure(place)
+    touched = cut_lineage(closure.join(changed_places, "place_id", "left_semi").select("parent_place_id").distinct())
+    fresh = cut_lineage(subtree_median(closure.join(touched, "parent_place_id", "left_semi"), hotel))
+    above = touched.withColumnRenamed("parent_place_id", "place_id")
+    before = medians.join(above, "place_id", "left_semi").select("place_id", F.col(PRICE).alias("_before"))
+    moved = cut_lineage(fresh.join(before, "place_id", "left").where(~F.col("_before").eqNullSafe(F.col(PRICE)))
+                        .select("place_id", PRICE))
+    current = medians.select("place_id", PRICE).join(above, "place_id", "left_anti").unionByName(fresh)
+    located = cut_lineage(attach_coordinates(current, place))
+    unpriced = located.where(F.col(PRICE).isNull()).select("place_id", "latitude", "longitude")
+    sources = attach_coordinates(moved, place).select(F.col("latitude").alias("_mlat"), F.col("longitude").alias("_mlon")).distinct()
+    near = within_radius(unpriced, sources, radius_km, ("latitude", "longitude"), ("_mlat", "_mlon")).select("place_id")
+    concerned = cut_lineage(near.unionByName(moved.select("place_id")).distinct())
+    asking = located.join(concerned, "place_id", "left_semi").where(F.col(PRICE).isNull())
+    neighbours = neighbour_median(asking.unionByName(located.where(F.col(PRICE).isNotNull())), radius_km)
+    return fresh, fallback_fill(current.join(concerned, "place_id", "left_semi"), neighbours)
+
+
 def load_batch(enriched: DataFrame, table: FileTable, mode: str = "upsert") -> str:
     """Stamp the batch with one load time and upsert or append it into a file table."""
     from meridian.sources.endpoints import FileTableSink

@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from meridian.functions.prices import parse_price_text
 from meridian.operators.quality import latest_rows
 from meridian.operators.rollup import exact_median
-from meridian.operators.warehouse import last_load
-from meridian.plans.enrichment import enrich_places, load_batch
+from meridian.plans.enrichment import enrichment_stages, load_batch, refreshed_prices
 from meridian.plans.pricing import near_pairs_sql
 from meridian.session import cut_lineage, scratch_path
 from meridian.sources import fs
@@ -36,6 +35,7 @@ from meridian.sources.tables import (HOTEL_SCHEMA, RATE_UPDATE_SCHEMA, WAREHOUSE
                                      table_path)
 
 LATEST_SCHEMA = "hotel_id bigint, update_id bigint, price double, observed_at timestamp"
+MEDIANS_SCHEMA = "place_id bigint, representative_nightly_price double"
 HOURLY_SCHEMA = ("window_start timestamp, channel string, n_updates bigint, n_hotels bigint, "
                  "median_price double")
 
@@ -134,7 +134,7 @@ def start_latest_prices(feed: DataFrame, latest: FileTable, checkpoint: str,
     the hotels it changed, which are upserted into ``latest`` by hotel id
     (replaying a batch replaces the same rows).  With ``hotel`` and
     ``merged``, the same hotels are brought up to date in the merged hotel
-    table, and ``on_merged`` is called with it.
+    table, and ``on_merged`` is called with it and the places of those hotels.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = cut_lineage(batch)  # read several times, but its stateful step runs once
@@ -145,10 +145,10 @@ def start_latest_prices(feed: DataFrame, latest: FileTable, checkpoint: str,
         if hotel is not None and merged is not None:
             if not merged.exists():
                 merged.replace(hotel)
-            updated = hotel.join(batch.select("hotel_id"), "hotel_id", "left_semi").select(*hotel.columns)
+            updated = cut_lineage(hotel.join(batch.select("hotel_id"), "hotel_id", "left_semi").select(*hotel.columns))
             merged.upsert(merge_latest(updated, batch), ["hotel_id"])
             if on_merged is not None:
-                on_merged(merged.read(), batch_id)
+                on_merged(merged.read(), updated.where(F.col("place_id").isNotNull()).select("place_id").distinct())
 
     writer = latest_by_hotel(feed).writeStream.outputMode("update").foreachBatch(apply)
     return run_stream(writer, checkpoint, available_now)
@@ -261,27 +261,37 @@ def enriched_place_continuous(spark: SparkSession, data_dir: str,
                               state_location: str | None = None) -> DataFrame:
     """Representative prices kept current while the feed streams in.
 
-    After every micro-batch the hotel table with the latest observations is
-    republished, the enrichment recomputed on it and upserted into the
+    The first load enriches all places.  After every micro-batch only the
+    prices that its hotels can reach are computed again and upserted into the
     warehouse table keyed on place_id.  ``state_location`` holds the stream's
     checkpoint and its tables; a call with the same locations resumes where a
-    stopped one left off.  Returns the rows of the last load, as published.
+    stopped one left off.  Returns the current price of every place, as published.
     """
     place = read_table(spark, data_dir, "place")
     hotel = read_table(spark, data_dir, "hotel")
     state = (state_location or scratch_path(spark, "continuous")).rstrip("/")
     latest = FileTable(spark, f"{state}/latest", LATEST_SCHEMA)
     merged = FileTable(spark, f"{state}/hotel", HOTEL_SCHEMA)
+    medians = FileTable(spark, f"{state}/medians", MEDIANS_SCHEMA)
     warehouse = FileTable(spark, warehouse_location or scratch_path(spark, "warehouse"), WAREHOUSE_SCHEMA)
 
-    def publish(current_hotel: DataFrame, batch_id: int) -> None:
-        load_batch(enrich_places(place, current_hotel), warehouse, "upsert")
+    def publish_all(current_hotel: DataFrame) -> None:
+        stages = enrichment_stages(place, current_hotel)
+        load_batch(stages.enriched, warehouse)
+        medians.replace(stages.medians)
+
+    def publish(current_hotel: DataFrame, changed_places: DataFrame) -> None:
+        if not medians.exists():
+            return publish_all(current_hotel)
+        fresh, prices = refreshed_prices(place, current_hotel, medians.read(), changed_places)
+        load_batch(prices, warehouse)
+        medians.upsert(fresh, ["place_id"])  # last, so that a replayed batch finds the same changes
 
     start_latest_prices(read_feed(spark, data_dir), latest, f"{state}/checkpoint",
                         hotel=hotel, merged=merged, on_merged=publish)
-    if not merged.exists():
-        publish(hotel, -1)
-    return last_load(warehouse.read())
+    if not medians.exists():
+        publish_all(hotel)
+    return warehouse.read().join(medians.read().select("place_id"), "place_id", "left_semi").drop("loaded_at")
 
 
 # -- SQL statements of the expected results, over the whole feed as a table ---------------------------------

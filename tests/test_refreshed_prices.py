@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from meridian.operators.hierarchy import ancestor_closure
 from meridian.operators.quality import clean_places, place_validation
 from meridian.operators.rollup import grouped_median, subtree_median
-from meridian.plans.corrections import refreshed_prices
-from meridian.plans.enrichment import enrichment_stages
+from meridian.plans.enrichment import enrichment_stages, refreshed_prices
 from meridian.session import scratch_path
 from meridian.sources.files import FileTable
 from meridian.sources.tables import HOTEL_SCHEMA, PLACE_SCHEMA, RATE_UPDATE_SCHEMA, read_table
