@@ -83,17 +83,18 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     The document with the largest doc_id stays.  Of rows that repeat both doc_id and text
     one stays, whichever comes first.
     """
-    digest = free_name(docs, "digest")
+    digest, of_id, of_text = (free_name(docs, name) for name in ("digest", "of_id", "of_text"))
+    rows, stays = free_name(docs, "rows"), free_name(docs, "stays")
     marked = docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
     found = exact_duplicates(docs).groupBy("doc_id", "text_sha256").agg(
-        F.count(F.lit(1)).alias("rows"), F.max(F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("stays"))
-    odd = cut_lineage(found.where(~F.col("stays") | (F.col("rows") > 1)).select(
-        F.col("doc_id").alias("of_id"), F.col("text_sha256").alias("of_text"), "stays"))
-    same_row = (F.col("of_text") == F.col(digest)) & F.col("of_id").eqNullSafe(F.col("doc_id"))
+        F.count(F.lit(1)).alias(rows), F.max(F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias(stays))
+    odd = cut_lineage(found.where(~F.col(stays) | (F.col(rows) > 1)).select(
+        F.col("doc_id").alias(of_id), F.col("text_sha256").alias(of_text), stays))
+    same_row = (F.col(of_text) == F.col(digest)) & F.col(of_id).eqNullSafe(F.col("doc_id"))
     single = marked.join(odd, same_row, "left_anti")
-    if odd.where("stays").isEmpty():
+    if odd.where(stays).isEmpty():
         return single.drop(digest)
-    once = marked.join(odd.where("stays"), same_row, "left_semi").dropDuplicates(["doc_id", digest])
+    once = marked.join(odd.where(stays), same_row, "left_semi").dropDuplicates(["doc_id", digest])
     return single.unionByName(once).drop(digest)
 
 

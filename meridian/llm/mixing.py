@@ -111,9 +111,14 @@ def with_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     return rows.join(cuts, F.col("source").eqNullSafe(F.col("of")))
 
 
+def place_of(size: Column) -> Column:
+    """A document's place in its source, comparable with the source's cut."""
+    return F.struct(hash_order(F.col("doc_id")).alias("order"), F.col("doc_id").alias("id"), size.alias("size"))
+
+
 def last_pass(size: Column) -> Column:
     """Words taken of a document, beyond whole epochs, by the cut of its source."""
-    place = F.struct(hash_order(F.col("doc_id")).alias("order"), F.col("doc_id").alias("id"), size.alias("size"))
+    place = place_of(size)
     return (F.when(place < F.col("cut"), size).when(place.eqNullSafe(F.col("cut")), F.col("room"))
             .otherwise(F.lit(0)).cast("bigint"))
 
@@ -144,15 +149,16 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epoc
     A document comes once per epoch of its source, and once more if it lies before the
     source's cut.  The document at the cut comes with its first words only, so that the
     budget is met exactly.  Documents without words take up no budget; they come as often
-    as the others of their source.  Other columns are passed on unchanged.
+    as the others beside them, and once if their whole source has no words.  Other columns are passed on unchanged.
     """
     sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "doc_id", "source",
                          word_count(F.col("text")).alias("words"))
     joined = with_cuts(packed, source_cuts(sized, weights, most_epochs))
     part = joined.withColumn("part", last_pass(F.col("words")))
-    whole = (F.col("part") == F.col("words")) & (F.col("words") > 0)
-    copies = part.withColumn("copies", F.col("epochs") + F.when(F.col("part") > 0, 1).otherwise(0))
+    whole = F.col("part") == F.col("words")
+    wordless = (F.col("words") == 0) & F.coalesce(place_of(F.col("words")) < F.col("cut"), F.lit(True))
+    copies = part.withColumn("copies", F.col("epochs") + F.when((F.col("part") > 0) | wordless, 1).otherwise(0))
     each = copies.select("row", "part", "epochs", whole.alias("whole"), F.explode(
         F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies"))).otherwise(F.array().cast("array<bigint>"))).alias("copy"))
     text = F.when((F.col("copy") > F.col("epochs")) & ~F.col("whole"), first_words(F.col("row.text"), F.col("part"))).otherwise(F.col("row.text"))

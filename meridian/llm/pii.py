@@ -48,7 +48,7 @@ NAME_BACKWARDS = re.compile(r"[A-Za-z0-9._%+-]++(?:(?:\s++(?:tod|\.)\s++|\s*+[\]
 AT_FORMS = ("@", " @ ", " at ", " [at] ", "[at]", " (at) ", "(at)", " AT ")
 DOT_FORMS = (".", ".", " . ", " dot ", " [dot] ", "[dot]", " (dot) ", "(dot)", " DOT ")
 ORDINARY = ("{y}-{m:02}-{d:02}", "{d:02}.{m:02}.{y}", "{y}-{m:02}-{d:02} {d:02}", "{d} {m} {y} {n}", "{m} {n:03} {k:03}",
-            "{n} {k:03} {n:03}", "{y}-{y}", "{y} {n} {k}", "{y}", "{n}")
+            "{n} {k:03} {n:03}", "{y}-{y}", "{y} {n} {k}", "{y}", "{n}", "{d}.{k:03}{m} {m}.{n:03}{d}", "{n}.{k:03} {d}.{n:03}{m}")
 MOST_DIGITS = 19  # of a card number; phone numbers have fewer
 BLOCK = 20_000  # proposals judged at once
 SAMPLE = 3000
@@ -161,7 +161,7 @@ def propose_addresses(text: str) -> Iterator[tuple[tuple[str, int, int], list[fl
     """Every span that could be an e-mail address with altered signs, and its features.
 
     A domain may end at each of its dots, as a sentence may go on behind it.  The features
-    describe the signs, not the names.
+    describe the signs, and whether the name could be an ordinary word.
     """
     signs, backwards, free = list(AT.finditer(text)), None, 0
     for sign, stop in zip(signs, [*(s.start() for s in signs[1:]), len(text)]):
@@ -180,7 +180,7 @@ def propose_addresses(text: str) -> Iterator[tuple[tuple[str, int, int], list[fl
             for i, last in enumerate(ends[1:] if name else []):
                 most = max(most, dots[i])
                 yield ("email", len(text) - name.end(), last.end()), [
-                    at, dots[0], dots[i], most, dots[i + 1] if i + 1 < len(dots) else -1,
+                    at, dots[0], dots[i], most, dots[i + 1] if i + 1 < len(dots) else -1, name[0].isalpha(),
                     last[0].isalpha() and 2 <= len(last[0]) <= 6, last[0][0].isupper() and not last[0].isupper()]
         free = sign.end()
 
@@ -238,12 +238,15 @@ def altered_address(address: str, random: np.random.Generator) -> str:
     at, dot = AT_FORMS[random.integers(len(AT_FORMS))], DOT_FORMS[random.integers(len(DOT_FORMS))]
     if at == "@" and dot == ".":
         at = " @ "
+    if at.strip().isalpha() and dot == "." and name.isalpha():
+        dot = " dot "  # "look at host.org" is no address
     return (name.strip(".").replace(".", dot) if random.integers(2) else name) + at + dot.join(parts)
 
 
 def address_examples(texts: list[str], seed: int = 6) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of address proposals: confirmed addresses, altered where they stand,
-    are right; what else is proposed there and in the texts as they are is wrong."""
+    are right; what else is proposed there, in the texts as they are and in sentences that
+    something happens at a site is wrong."""
     random = np.random.default_rng(seed)
     features, labels = [], []
     for text in texts:
@@ -257,6 +260,14 @@ def address_examples(texts: list[str], seed: int = 6) -> tuple[np.ndarray, np.nd
             for (_, a, b), row in propose_addresses(before + own + text[end:end + 60]):
                 features.append(row)
                 labels.append((a, b) == (len(before), len(before) + len(own)))
+        words = [word for word in text[:5000].split() if word.isalpha()]
+        for start, end in known * 2 if len(words) > 3 else ():
+            one, other, last = (words[random.integers(len(words))] for _ in range(3))
+            site = text[start:end].partition("@")[2]
+            for plain in (f"{one} {other} at {site} {last}", f"{one} {other} at {one}.{last[:3]} {last}", f"{one} at {other}. {last}"):
+                for _, row in propose_addresses(plain):  # ordinary sentences about places and sites
+                    features.append(row)
+                    labels.append(0)
     return np.array(features, np.float64), np.array(labels, np.float64)
 
 

@@ -27,6 +27,8 @@ ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string
 
 # Text bytes handed to Python code at once; one longer text still goes as a whole.
 SLICE_BYTES = 4 << 20
+# Longer words are evaluated each time they occur, so that texts without spaces fill no memory.
+LONGEST_KEPT = 64
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,7 +121,8 @@ class KnownValues(dict):
     """A dictionary that computes a missing value from its key and stays bounded.
 
     After ``limit`` new keys the present ones become the old generation; of the old one
-    only keys still in use are kept.  Forgotten values are computed again.
+    only keys still in use are kept.  Forgotten values are computed again, and so are those
+    of keys over ``LONGEST_KEPT``.
     """
 
     def __init__(self, compute: Callable, limit: int):
@@ -131,7 +134,8 @@ class KnownValues(dict):
         value = self.old.get(key)
         if value is None:
             value = self.compute(key)
-        self[key] = value
+        if len(key) <= LONGEST_KEPT:
+            self[key] = value
         return value
 
     def age(self) -> None:
@@ -153,12 +157,17 @@ class WordTable(dict):
         super().__init__()
         self.evaluate, self.limit = evaluate, limit
         self.fresh: list[bytes] = []
+        self.long: list[bytes] = []
+        self.numbered = 0
         self.old: dict[bytes, int] = {}
         self.values = self.old_values = None
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
+        self[word] = number = self.numbered
+        self.numbered += 1
         self.fresh.append(word)
+        if len(word) > LONGEST_KEPT:
+            self.long.append(word)
         return number
 
     def __reduce__(self):
@@ -171,9 +180,13 @@ class WordTable(dict):
 
     def number(self, words: list[bytes]) -> np.ndarray:
         """Numbers of the words, equal for equal words; valid until the next call."""
-        if len(self) > self.limit:
+        for word in self.long:
+            del self[word]
+        self.long = []
+        if self.numbered > self.limit:
             self.old, self.old_values, self.values = dict(self), self.values, None
             self.clear()
+            self.numbered = 0
         numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if self.fresh or self.values is None:
             more = self._evaluate_fresh()

@@ -39,6 +39,9 @@ def test_drop_copies_keeps_one_row_of_each_text(odd_docs, no_docs):
     texts = [r.text or "" for r in kept.collect()]
     assert len(texts) == len(set(texts)) == len(brute_force(odd_docs.collect()))
     assert exact_dedup.drop_copies(no_docs).count() == 0
+    clashing = odd_docs.selectExpr("*", "1 AS of_id", "2 AS of_text", "3 AS stays", "4 AS rows", "5 AS digest")
+    assert exact_dedup.drop_copies(clashing).columns == clashing.columns
+    assert exact_dedup.drop_copies(clashing).count() == len(texts)
 
 
 def test_fingerprint_bits_are_majorities():

@@ -51,3 +51,14 @@ def test_odd_texts(odd_docs, no_docs):
     assert sum(len((r.text or "").encode().split()) for r in mixed.collect()) == pytest.approx(
         sum(r.taken for r in rows), abs=3)
     assert mixing.mix_report(no_docs).count() == mixing.mix_documents(no_docs).count() == 0
+
+
+def test_documents_without_words_come_like_those_beside_them(spark):
+    rows = [(i, "a", "one two three" if i % 2 else " ") for i in range(400)] + [(1000 + i, "b", "w " * 60) for i in range(40)]
+    rows += [(2000, "c", ""), (2001, "c", None)]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id bigint, source string, text string"), weights=(1, 9, 1))
+    found = [r.doc_id for r in mixed.collect()]
+    words, blanks = (len([i for i in found if i < 400 and i % 2 == odd]) for odd in (1, 0))
+    assert 50 < words < 150  # the source is taken less than once
+    assert abs(words - blanks) < 50
+    assert sorted(i for i in found if i >= 2000) == [2000, 2001]

@@ -78,5 +78,6 @@ def test_national_numbers_and_altered_addresses_are_found():
         text = f"{prose(900, 9)} {own}. Then more"
         start = text.index(own)
         assert pii.find([text.encode()], model)[-1] == (f"{kind}:{start}:{start + len(own)}",), text
-    for text in ("We met at noon. Then on 2019-12-31 we left", "from 12 500 000 to 1990-2000"):
+    for text in ("We met at noon. Then on 2019-12-31 we left", "from 12 500 000 to 1990-2000", "He works at google.com now",
+                 "look at node.js and stay", "arrive at home. then leave", "coordinates 48.8566 2.3522"):
         assert pii.find([text.encode()], model)[-1] == ("",), text
