@@ -1,28 +1,27 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 A fingerprint has 64 bits, one per hash bit of the text's word shingles, set where more
-than half of the hashes have it.  Documents whose fingerprints differ in at most
-``max_bits`` (here two) bits are linked, and linked documents form a group.
+than half of the hashes have it.  Documents whose fingerprints differ in at most two
+bits are linked, and linked documents form a group.
 
-**Search.**  A fingerprint is cut into segments and embedded as the vector of its
-per-segment bit counts.  The Manhattan distance of two such vectors never exceeds the
+**Search.**  A fingerprint is cut into segments of four bits and embedded as the vector of
+its per-segment bit counts.  The Manhattan distance of two such vectors never exceeds the
 number of differing bits, so fingerprints within two bits lie within two steps on the
-grid of count vectors, and each of them is at most one step from a cell between both.
-Every distinct fingerprint is therefore entered in its own cell and the cells one step
-away, and only those that meet in a cell can be linked.
-
-With segments of one bit the bound is exact: what meets in a cell is within two bits.
-Wider segments need fewer cells, but then every pair in a cell would have to be compared,
-and a large group of near copies makes that quadratic.  With one-bit segments the members
-of a cell (65 at most) are linked as a chain and no pairs are formed, so the work stays
-in proportion to the number of distinct fingerprints.
+grid of count vectors, and some cell is at most one step from both.  Every distinct
+fingerprint is therefore entered in its own cell and the cells one step away, and those
+that meet in a cell are compared bit by bit.
+
+A large group of near copies can crowd a cell, and comparing all its pairs would be
+quadratic.  The members of crowded cells are entered in a finer grid instead, with
+segments of one bit.  There the bound is exact: a cell has 65 members at most, all within
+two bits of each other, and they are linked as a chain without forming pairs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.llm.texts import map_texts, read_corpus_table
@@ -31,9 +30,14 @@ from meridian.session import cut_lineage
 
 BITS = 64
 SHINGLE_WORDS = 3
+# Differing bits up to which fingerprints are linked; both grids are laid out for two.
+MOST_BITS = 2
 SEED = 42
 # Shingle hashes whose bits are unpacked at once.
 BLOCK = 1 << 15
+SEGMENT_BITS = 4
+# Fingerprints of a cell that are compared with each other; cells with more are searched on the finer grid.
+MOST_IN_CELL = 32
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -70,22 +74,59 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return map_texts(docs, {"fingerprint": "bigint"}, compute)
 
 
-def grid_cells(fingerprint_column):
-    """The cell of a fingerprint and the cells one step away, for one-bit segments."""
+def segment_counts(fingerprint: Column) -> Column:
+    """The number of set bits in every four-bit segment, each count in its segment's place."""
+    odd, even = F.lit(0x5555555555555555), F.shiftrightunsigned(fingerprint, 1).bitwiseAND(0x5555555555555555)
+    single = fingerprint.bitwiseAND(odd)
+    pairs = single.bitwiseXOR(even).bitwiseOR(F.shiftleft(single.bitwiseAND(even), 1))
+    low = F.lit(0x3333333333333333)
+    return pairs.bitwiseAND(low) + F.shiftrightunsigned(pairs, 2).bitwiseAND(low)
+
+
+def grid_cells(counts: Column) -> Column:
+    """The cell of a vector of segment counts and the cells one step away."""
+    cells = [counts]
+    for place in range(0, BITS, SEGMENT_BITS):
+        count = F.shiftrightunsigned(counts, place).bitwiseAND(15)
+        cells += [F.when(count < SEGMENT_BITS, counts + (1 << place)), F.when(count > 0, counts - (1 << place))]
+    return F.array_compact(F.array(*cells))
+
+
+def one_bit_cells(fingerprint: Column) -> Column:
+    """The same for segments of one bit, whose counts are the fingerprint itself."""
     steps = [F.lit(0)] + [F.lit(-(1 << 63) if bit == 63 else 1 << bit) for bit in range(BITS)]
-    return F.transform(F.array(*steps), lambda step: fingerprint_column.bitwiseXOR(step))
+    return F.transform(F.array(*steps), lambda step: fingerprint.bitwiseXOR(step))
 
 
-def linked_fingerprints(distinct: DataFrame) -> DataFrame:
+def chained_fingerprints(distinct: DataFrame) -> DataFrame:
+    """Links (src, dst) between neighbours in the cells of the one-bit grid."""
+    entered = distinct.select("fingerprint", F.explode(one_bit_cells(F.col("fingerprint"))).alias("cell"))
+    in_cell = Window.partitionBy("cell").orderBy("fingerprint")
+    return (entered.select(F.lag("fingerprint").over(in_cell).alias("src"), F.col("fingerprint").alias("dst"))
+            .where(F.col("src").isNotNull()))
+
+
+def linked_fingerprints(distinct: DataFrame, most_in_cell: int = MOST_IN_CELL) -> DataFrame:
     """Links (src, dst) that connect all fingerprints within two bits of each other.
 
     ``distinct`` has one column ``fingerprint`` without repeats.  Any two fingerprints
     within two bits are joined by a path of links, and every link is within two bits.
     """
-    entered = distinct.select("fingerprint", F.explode(grid_cells(F.col("fingerprint"))).alias("cell"))
+    own = F.col("fingerprint")
+    entered = distinct.select("fingerprint", F.explode(grid_cells(segment_counts(own))).alias("cell"))
     in_cell = Window.partitionBy("cell").orderBy("fingerprint")
-    return (entered.select(F.lag("fingerprint").over(in_cell).alias("src"), F.col("fingerprint").alias("dst"))
-            .where(F.col("src").isNotNull()))
+    met = cut_lineage(
+        entered.select("fingerprint", "cell", F.row_number().over(in_cell).alias("place"),
+                       F.collect_list("fingerprint").over(in_cell.rowsBetween(-most_in_cell, -1)).alias("others"))
+        .select("fingerprint", F.when(F.col("place") == most_in_cell + 1, F.col("cell")).alias("crowded"),
+                F.filter("others", lambda other: F.bit_count(other.bitwiseXOR(own)) <= MOST_BITS).alias("near"))
+        .where((F.size("near") > 0) | F.col("crowded").isNotNull()))
+    links = met.select(F.explode("near").alias("src"), own.alias("dst"))
+    crowded = met.where("crowded IS NOT NULL").select(F.col("crowded").alias("cell"))
+    if crowded.isEmpty():
+        return links
+    members = entered.join(crowded, "cell", "left_semi").select("fingerprint").distinct()
+    return links.unionByName(chained_fingerprints(members))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

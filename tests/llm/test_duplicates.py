@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from meridian.llm import exact_dedup, simhash
@@ -54,14 +55,15 @@ def test_fingerprint_bits_are_majorities():
     assert simhash.fingerprint(b"A b") == simhash.xxhash.xxh64_intdigest(b"a b", 42)
 
 
-def test_links_connect_exactly_what_is_within_two_bits(spark):
+@pytest.mark.parametrize("most_in_cell", [1, 4, simhash.MOST_IN_CELL])
+def test_links_connect_exactly_what_is_within_two_bits(spark, most_in_cell):
     own = random.Random(3)
     values = {own.getrandbits(64) for _ in range(30)}
     for value in list(values):  # a dense neighbourhood around each
         values |= {value ^ 1 << own.randrange(64) ^ 1 << own.randrange(64) for _ in range(8)}
     values = np.array(sorted(values), np.uint64)
     rows = [(int(v),) for v in values.view(np.int64)]
-    links = simhash.linked_fingerprints(spark.createDataFrame(rows, "fingerprint bigint")).collect()
+    links = simhash.linked_fingerprints(spark.createDataFrame(rows, "fingerprint bigint"), most_in_cell).collect()
     group = {int(v): int(v) for v in values}
 
     def root(v):
@@ -78,6 +80,38 @@ def test_links_connect_exactly_what_is_within_two_bits(spark):
             assert root(int(a)) == root(int(b))
 
 
+def test_segment_counts(spark):
+    values = [0, -1, 1 << 62, -(1 << 63), 0x0123456789ABCDEF, -0x0123456789ABCDEF]
+    found = spark.createDataFrame([(v,) for v in values], "v bigint").select(simhash.segment_counts(F.col("v"))).collect()
+    for value, (counts,) in zip(values, found):
+        for place in range(0, 64, 4):
+            assert counts >> place & 15 == (value >> place & 15).bit_count()
+
+
+def test_groups_equal_brute_force(spark):
+    own = random.Random(8)
+    texts = []
+    for seed in range(12):  # copies with a few words exchanged, some of them within two bits
+        words = prose(seed, 900).split()
+        for _ in range(12):
+            copy = list(words)
+            for _ in range(own.randrange(4)):
+                copy[own.randrange(len(copy))] = "new"
+            texts.append(" ".join(copy))
+    own.shuffle(texts)
+    marks = [simhash.fingerprint(t.encode()) for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if (marks[a] ^ marks[b]).bit_count() <= 2:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 12 < len(set(group)) < len(set(marks))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = simhash.near_duplicate_groups(docs).collect()
+    assert sorted(map(tuple, found)) == [(i, f"{marks[i]:016x}", group[i]) for i in range(len(texts))]
+
+
 def test_near_duplicates_of_odd_texts(odd_docs, no_docs):
     rows = {(r.doc_id, r.fingerprint): r.component_id for r in simhash.near_duplicate_groups(odd_docs).collect()}
     assert {rows[i, "0" * 16] for i in (0, 1, 2)} == {0}
