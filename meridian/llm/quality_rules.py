@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from meridian.llm.learning import fit_logistic, sigmoid
-from meridian.llm.texts import (WordTable, labelled_sample, map_texts, padded, per_text, read_corpus_table,
+from meridian.llm.texts import (LONGEST_SAMPLED, WordTable, labelled_sample, map_texts, padded, per_text, read_corpus_table,
                                 split_words)
 
 LEAST_WORDS = 50
@@ -162,12 +162,14 @@ def measure(texts: list[bytes], model: NgramModel):
 
 
 def train(docs: DataFrame, labels: DataFrame, good_sample: int = GOOD_SAMPLE,
-          poor_sample: int = POOR_SAMPLE) -> NgramModel:
+          poor_sample: int = POOR_SAMPLE, longest: int = LONGEST_SAMPLED) -> NgramModel:
     """Fit the classifier on a bounded sample of labelled documents outside the held-out fold.
 
+    Texts of more than ``longest`` characters are scored but not learned from.
     With labels of one kind only, or none, the classifier keeps everything.
     """
-    texts, good = labelled_sample(docs, labels, "quality", {1: good_sample, 0: poor_sample}, FOLDS, HELD_OUT)
+    texts, good = labelled_sample(docs, labels, "quality", {1: good_sample, 0: poor_sample}, FOLDS, HELD_OUT,
+                                  longest)
     if len(set(good.tolist())) < 2:
         return NgramModel(np.zeros(3 * BUCKETS + 1, np.float32), np.array([0.0, 5.0]))
     return fit(texts, good == 1)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm.learning import BoostedTrees
-from meridian.llm.texts import in_fold, labelled_sample, map_texts, read_corpus_table
+from meridian.llm.texts import LONGEST_SAMPLED, in_fold, labelled_sample, map_texts, read_corpus_table
 
 THRESHOLD = 0.7
 FOLDS, HELD_OUT = 4, 2  # labels of this fold are never used
@@ -45,12 +45,14 @@ def score_texts(model: BoostedTrees, texts: list[bytes]) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame, good_sample: int = GOOD_SAMPLE,
-          poor_sample: int = POOR_SAMPLE) -> BoostedTrees:
+          poor_sample: int = POOR_SAMPLE, longest: int = LONGEST_SAMPLED) -> BoostedTrees:
     """Fit the trees on a bounded sample of labelled documents outside the held-out fold.
 
+    Texts of more than ``longest`` characters are scored but not learned from.
     With labels of one kind only, or none, every score is 0.5.
     """
-    texts, good = labelled_sample(docs, labels, "quality", {1: good_sample, 0: poor_sample}, FOLDS, HELD_OUT)
+    texts, good = labelled_sample(docs, labels, "quality", {1: good_sample, 0: poor_sample}, FOLDS, HELD_OUT,
+                                  longest)
     if len(set(good.tolist())) < 2:
         return BoostedTrees(np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)), 0.0)
     return BoostedTrees.fit(np.array([statistics(t) for t in texts]), good.astype(float))

@@ -29,6 +29,8 @@ ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string
 SLICE_BYTES = 4 << 20
 # Longer words are evaluated each time they occur, so that texts without spaces fill no memory.
 LONGEST_KEPT = 64
+# Characters of the longest text that models are fitted on, which bounds what training gathers.
+LONGEST_SAMPLED = 30_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,7 +88,7 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: dict[int, int], folds: int,
-                    held_out: int, longest: int = 30_000) -> tuple[list[bytes], np.ndarray]:
+                    held_out: int, longest: int = LONGEST_SAMPLED) -> tuple[list[bytes], np.ndarray]:
     """A bounded sample of labelled texts, and their labels.
 
     Takes at most ``most[value]`` rows of each label value, in the order of a hash of
@@ -110,7 +112,7 @@ def _fetch(docs: DataFrame, chosen: DataFrame, longest: int) -> tuple[list[bytes
     return rows.column("text").to_pylist(), np.asarray(rows.column("label"))
 
 
-def sampled_texts(docs: DataFrame, pattern: str, number: int, longest: int = 30_000) -> list[bytes]:
+def sampled_texts(docs: DataFrame, pattern: str, number: int, longest: int = LONGEST_SAMPLED) -> list[bytes]:
     """At most about ``number`` texts that contain a pattern, in the order of a hash of doc_id."""
     chosen = (docs.where(F.col("text").rlike(pattern) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(number).withColumn("label", F.lit(0)))

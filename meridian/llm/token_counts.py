@@ -7,7 +7,8 @@ candidate must be strictly better to replace an earlier one.
 
 Spaces become a mark that stands only at the start of pieces (or in pieces made of marks),
 so a text falls apart in front of each run of spaces, and each distinct part is counted
-once per worker.
+once per worker.  That needs whole-numbered scores: sums of others are rounded differently
+from another starting point, which can decide a tie, so such texts are counted in one go.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ class UnigramCounter:
         for piece, score in pieces:
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
+        self.whole_scores = all(float(score).is_integer() for score in (lowest, *(score for _, score in pieces)))
         self.single = {piece for piece, _ in pieces if len(piece) == 1}
         self.parts = KnownValues(self.count_part, known_parts)
 
@@ -86,6 +88,8 @@ class UnigramCounter:
         """Number of tokens of a whole UTF-8 text; 0 for the empty text."""
         if not text:
             return 0
+        if not self.whole_scores:
+            return self.count_part(b" " + text)
         self.parts.age()
         return sum(map(self.parts.__getitem__, PART.findall(b" " + text)))
 

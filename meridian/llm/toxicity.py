@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm.learning import fit_logistic, fit_squared_hinge, sigmoid
-from meridian.llm.texts import (WordTable, free_name, in_fold, labelled_sample, map_texts, padded, per_text,
-                                read_corpus_table, split_words)
+from meridian.llm.texts import (LONGEST_SAMPLED, WordTable, free_name, in_fold, labelled_sample, map_texts, padded,
+                                per_text, read_corpus_table, split_words)
 
 LETTERS = 32
 GAP_WEIGHT = 0.6
@@ -55,6 +55,8 @@ def _letter_codes() -> bytes:
 
 CODES = _letter_codes()
 SILENT = bytes(b for b in range(256) if not CODES[b])
+# Bytes of a UTF-8 character by its first byte.
+CHARACTER_BYTES = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
 # Offsets of a triple's second and third letter, and its weight.
 TRIPLES = [(j, k, GAP_WEIGHT ** (k - 2)) for k in range(2, SPAN + 1) for j in range(1, k)]
 
@@ -124,7 +126,7 @@ def landmark_table(words: list[bytes]) -> np.ndarray:
     """One column per landmark word: its weight for every triple code."""
     table = np.zeros((LETTERS ** 3, len(words)), np.float32)
     for column, word in enumerate(words):
-        matrix = np.frombuffer(letters_of(word)[:LONGEST_WORD], np.uint8)[None, :]
+        matrix = np.frombuffer(letters_of(word), np.uint8)[None, :]
         for weight, codes in triple_codes(matrix):
             np.add.at(table[:, column], codes[0], weight)
         table[:, column] /= sizes(matrix)[0]
@@ -137,7 +139,8 @@ def spaced_out(words: list[bytes], counts: np.ndarray) -> list[tuple[int, bytes]
 
     A run ends with its text, so a neighbouring text's characters never join it.
     """
-    short = np.fromiter(map(len, words), np.int64, len(words)) == 1
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    short = lengths == CHARACTER_BYTES[np.fromiter((word[0] for word in words), np.uint8, len(words))]
     text_of = np.cumsum(counts)
     border = np.zeros(len(words) + 1, bool)
     border[0] = True
@@ -239,12 +242,14 @@ def fit(texts: list[bytes], toxic: np.ndarray, landmarks: int = 200, clean_words
 
 
 def train(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE,
-          clean_sample: int = CLEAN_SAMPLE) -> ToxicityModel:
+          clean_sample: int = CLEAN_SAMPLE, longest: int = LONGEST_SAMPLED) -> ToxicityModel:
     """Fit the model on a bounded sample of labelled documents outside the held-out third.
 
+    Texts of more than ``longest`` characters are scored but not learned from.
     Without labelled documents of both kinds nothing counts as toxic.
     """
-    texts, toxic = labelled_sample(docs, labels, "toxic", {1: toxic_sample, 0: clean_sample}, FOLDS, HELD_OUT)
+    texts, toxic = labelled_sample(docs, labels, "toxic", {1: toxic_sample, 0: clean_sample}, FOLDS, HELD_OUT,
+                                   longest)
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros((LETTERS ** 3, 1), np.float32), -1.0, np.array([0.0, 0.0, 0.0, -5.0]))
     return fit(texts, toxic == 1)

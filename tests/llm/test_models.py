@@ -48,7 +48,7 @@ def test_held_out_accuracy_and_odd_texts(tables, odd_docs, no_docs, module, labe
 def test_disguised_insults(tables):
     model = toxicity.train(*tables)
     plain = prose(5000, 40)
-    for insult in ("zorgwug", "ZORGWUG!", "zor-g.wug", "z o r g w u g", "zorgxwug"):
+    for insult in ("zorgwug", "ZORGWUG!", "zor-g.wug", "z o r g w u g", "z ó r g w ú g", "zorgxwug"):
         assert model.scores([f"{plain} {insult} {plain}".encode()])[0] > 0.7, insult
     assert model.scores([plain.encode()])[0] < 0.3
 
@@ -63,6 +63,26 @@ def test_spaced_out_insults_count_for_their_own_text(tables):
     assert together[2] > 0.7 and max(together[[0, 1, 3]]) < 0.3
 
 
+def test_kernel_equals_plain_comparison_of_triples():
+    def triples(word):
+        letters, found = toxicity.letters_of(word), {}
+        for i in range(len(letters)):
+            for j in range(i + 1, len(letters)):
+                for k in range(j + 1, min(i + toxicity.SPAN, len(letters) - 1) + 1):
+                    triple = letters[i], letters[j], letters[k]
+                    found[triple] = found.get(triple, 0) + toxicity.GAP_WEIGHT ** (k - i - 2)
+        size = sum(toxicity.GAP_WEIGHT ** (2 * (k - 2)) * max(len(letters) - k, 0) for _, k, _ in toxicity.TRIPLES)
+        return found, max(size, 1) ** 0.5
+
+    words = [b"zorgwug", b"zorxgwug", b"blixfart", "krümpsnot".encode(), b"ab", b"a"]
+    marks = words[:3] + [prose(3, 40).replace(" ", "").encode()]  # the last one is longer than a piece
+    found = toxicity.kernel_sums(words, toxicity.landmark_table(marks))
+    for i, (own, size) in enumerate(map(triples, words)):
+        for j, (other, other_size) in enumerate(map(triples, marks)):
+            plain = sum(weight * other.get(triple, 0) for triple, weight in own.items()) / size / other_size
+            assert np.isclose(found[i, j], plain, rtol=1e-4), (words[i], marks[j])
+
+
 def test_drop_toxic_keeps_columns_and_clean_texts(tables, odd_docs):
     model = toxicity.train(*tables)
     kept = toxicity.drop_toxic(odd_docs, model)

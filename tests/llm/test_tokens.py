@@ -70,6 +70,18 @@ def test_the_piece_that_starts_first_wins_ties():
     assert tied.count(b"ab") == 2  # the mark and "ab"
 
 
+def test_ties_between_fractional_scores_equal_the_library():
+    own = random.Random(5)
+    parts = {"".join(own.choice("ab") for _ in range(own.randint(2, 4))) for _ in range(20)} | {"a", "b", "▁", "▁a", "▁b"}
+    pieces = [("<unk>", 0.0)] + [(part, -own.randint(1, 9) * len(part) / 10) for part in sorted(parts)]
+    library = Tokenizer(models.Unigram(pieces, unk_id=0, byte_fallback=False))
+    counter = token_counts.UnigramCounter(pieces[1:], min(score for _, score in pieces))
+    for _ in range(300):
+        text = "".join(own.choice("ab ab") for _ in range(80))
+        marked = token_counts.SPACE_MARK + text.replace(" ", token_counts.SPACE_MARK)
+        assert counter.count(text.encode()) == len(library.encode(marked, add_special_tokens=False).ids), text
+
+
 def test_counts_of_odd_texts(odd_docs, no_docs, counter):
     rows = token_counts.count_tokens(odd_docs, counter).collect()
     assert {r.n_tokens for r in rows if r.doc_id in (0, 1)} == {0} and len(rows) == odd_docs.count()
