@@ -16,6 +16,7 @@ from meridian.functions.geo import is_located, unit_vector
 from meridian.operators.hierarchy import ancestor_closure
 from meridian.operators.quality import latest_rows
 from meridian.operators.rollup import exact_median
+from meridian.session import cut_lineage
 
 # The latitude at which a square web map ends.
 MAP_EDGE = 85.0511
@@ -48,11 +49,11 @@ def place_positions(place: DataFrame) -> DataFrame:
              .select(F.col("parent_place_id").alias("place_id"),
                      F.degrees(F.atan2("_z", F.hypot("_x", "_y"))).alias("latitude"),
                      F.degrees(F.atan2("_y", "_x")).alias("longitude"), F.lit("below").alias("source")))
-    placed = own.unionByName(below)
+    placed = cut_lineage(own.unionByName(below))
 
     depths = closure.groupBy(F.col("place_id").alias("parent_place_id")).agg(F.count(F.lit(1)).alias("_depth"))
     deepest = F.struct(F.coalesce("_depth", F.lit(0)), -F.col("parent_place_id"))
-    above = (closure.join(lacking.join(below, "place_id", "left_anti"), "place_id")
+    above = (closure.join(lacking.join(placed, "place_id", "left_anti"), "place_id")
              .join(placed.select(F.col("place_id").alias("parent_place_id"), "latitude", "longitude"), "parent_place_id")
              .join(depths, "parent_place_id", "left").groupBy("place_id")
              .agg(F.max_by(F.struct("latitude", "longitude"), deepest).alias("_position"))
