@@ -145,12 +145,12 @@ def iterative_fill(medians: DataFrame, located: DataFrame, radius_km: float = DE
         .groupBy("unfilled_place_id", "candidate_id").agg(F.count(F.lit(1)).alias("n")))
     frontier = cut_lineage(medians.where(F.col(PRICE).isNotNull()).select(
         F.col("place_id").alias("candidate_id"), F.col(PRICE).alias("cprice")))
-    fills = []
+    added = None
     for k in itertools.count(1):
-        # The frontier is small: joining it first leaves few rows for the anti-joins.
+        # The frontier is small: joining it first leaves few rows for the anti-join.
         active = weights.join(frontier, "candidate_id")
-        for part in fills:
-            active = active.join(part.select("unfilled_place_id"), "unfilled_place_id", "left_anti")
+        if added is not None:
+            active = active.join(added.select("unfilled_place_id"), "unfilled_place_id", "left_anti")
         filled = cut_lineage(
             active
             .groupBy("unfilled_place_id")
@@ -158,14 +158,11 @@ def iterative_fill(medians: DataFrame, located: DataFrame, radius_km: float = DE
             .withColumn("pass", F.lit(k)))
         if filled.isEmpty():
             break
-        fills.append(filled)
+        added = filled if added is None else added.unionByName(filled)
         frontier = filled.select(F.col("unfilled_place_id").alias("candidate_id"), F.col("fill").alias("cprice"))
     out = medians.select("place_id", F.col(PRICE).alias("price"),
                          F.when(F.col(PRICE).isNotNull(), F.lit(0)).alias("_p0"))
-    if fills:
-        added = fills[0]
-        for part in fills[1:]:
-            added = added.unionByName(part)
+    if added is not None:
         out = out.join(added.withColumnRenamed("unfilled_place_id", "place_id"), "place_id", "left")
         return out.select("place_id", F.coalesce("price", "fill").alias(PRICE),
                           F.coalesce("_p0", "pass").cast("int").alias("pass"))

@@ -134,21 +134,34 @@ def subtree_price_summary(closure: DataFrame, hotel: DataFrame) -> DataFrame:
 
 
 def subtree_hotel_counts(closure: DataFrame, hotel: DataFrame) -> DataFrame:
-    """Hotel rows, distinct hotels and priced rows at or below each ancestor."""
-    per_place = (_mapped(hotel).groupBy("place_id")
-                 .agg(F.count(F.lit(1)).alias("rows"), F.count("nightly_price").alias("priced")))
+    """Hotel rows, distinct hotels and priced rows at or below each ancestor.
+
+    A hotel with one place is counted there and only the count moves up the tree.  The few
+    hotels whose rows name several places are expanded over all their ancestors, where
+    their ids must be told apart.
+    """
+    mapped = _mapped(hotel)
+    places = (mapped.where(F.col("hotel_id").isNotNull()).groupBy("hotel_id")
+              .agg(F.min("place_id").alias("place_id"), F.max("place_id").alias("_last")))
+    settled = (places.where(F.col("place_id") == F.col("_last"))
+               .groupBy("place_id").agg(F.count(F.lit(1)).alias("settled")))
+    per_place = (mapped.groupBy("place_id")
+                 .agg(F.count(F.lit(1)).alias("rows"), F.count("nightly_price").alias("priced"))
+                 .join(settled, "place_id", "left"))
     rows = (closure.join(per_place, "place_id")
             .groupBy("parent_place_id")
-            .agg(F.sum("rows").alias("n_hotel_rows"), F.sum("priced").alias("n_priced_rows")))
-    hotels = (_mapped(hotel).where(F.col("hotel_id").isNotNull())
-              .select("place_id", "hotel_id").distinct()
-              .join(closure, "place_id")
-              .select("parent_place_id", "hotel_id").distinct()
-              .groupBy("parent_place_id").agg(F.count(F.lit(1)).alias("n_hotels")))
-    counts = rows.join(hotels, "parent_place_id", "full").withColumnRenamed("parent_place_id", "place_id")
+            .agg(F.sum("rows").alias("n_hotel_rows"), F.sum("priced").alias("n_priced_rows"),
+                 F.sum("settled").alias("_settled")))
+    moved = (mapped.join(places.where(F.col("place_id") != F.col("_last")).select("hotel_id"), "hotel_id", "left_semi")
+             .select("place_id", "hotel_id").distinct()
+             .join(closure, "place_id")
+             .select("parent_place_id", "hotel_id").distinct()
+             .groupBy("parent_place_id").agg(F.count(F.lit(1)).alias("_moved")))
+    counts = rows.join(moved, "parent_place_id", "left").withColumnRenamed("parent_place_id", "place_id")
+    hotels = F.coalesce("_settled", F.lit(0)) + F.coalesce("_moved", F.lit(0))
     return (_ancestors(closure).join(counts, "place_id", "left")
-            .select("place_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                                  for c in ("n_hotel_rows", "n_hotels", "n_priced_rows")]))
+            .select("place_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for c, n in (
+                (F.col("n_hotel_rows"), "n_hotel_rows"), (hotels, "n_hotels"), (F.col("n_priced_rows"), "n_priced_rows"))]))
 
 
 def subtree_median_approx(closure: DataFrame, hotel: DataFrame, size: int = 800) -> DataFrame:

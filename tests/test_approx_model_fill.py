@@ -51,6 +51,22 @@ def test_approx_distinct_hotels_within_bound(sf001):
     assert sum(e <= 0.05 for e in errors) >= 0.99 * len(errors)
 
 
+def test_hotels_with_several_places_count_once_per_ancestor(spark):
+    # 1 is above 2 and 3, and 3 above 4; nothing lies in 5, and 99 is not in the hierarchy.
+    closure = spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 1), (3, 3), (4, 1), (4, 3), (4, 4), (5, 5)],
+                                    "place_id long, parent_place_id long")
+    hotel = spark.createDataFrame(
+        [(10, 2, 50.0), (10, 2, None),             # one place, two rows
+         (11, 2, 60.0), (11, 4, 70.0),             # two places that meet in 1
+         (12, 3, None), (12, 4, 80.0),             # a place and one below it
+         (13, 99, 90.0), (13, 4, 90.0),            # one of its places is unknown
+         (14, 99, 10.0), (15, None, 10.0), (None, 3, 20.0)],
+        "hotel_id long, place_id long, nightly_price double")
+    got = {r.place_id: (r.n_hotel_rows, r.n_hotels, r.n_priced_rows)
+           for r in subtree_hotel_counts(closure, hotel).collect()}
+    assert got == {1: (8, 4, 6), 2: (3, 2, 2), 3: (5, 3, 4), 4: (3, 3, 3), 5: (0, 0, 0)}
+
+
 def test_model_ignores_holdout_labels_and_beats_baseline(spark, data_root):
     d = f"{data_root}/sf0.001"
     place, hotel = read_table(spark, d, "place"), read_table(spark, d, "hotel")
