@@ -11,10 +11,9 @@ exactly once.  Cells are measured before they are joined: one with more pairs
 than a task should compare is cut into tiles of bounded size, which are joined
 apart from each other.
 
-Nearest-neighbour searches run the same join at growing radii: a row whose k
-nearest candidates all lie within the current radius is final, and only the
-rest moves on to the next, wider level.  Dense areas are resolved by the
-narrow levels with few candidate pairs.
+Nearest-neighbour searches first count points in grids of halving cell width.
+The smallest block around a row that holds enough points bounds how far its
+nearest ones can be, so each row joins only with candidates in that radius.
 """
 
 from __future__ import annotations
@@ -170,44 +169,70 @@ def within_row_radius(left: DataFrame, right: DataFrame, radius_col: str,
             .where(F.col(distance_col) <= r))
 
 
+def _search_radii(left: DataFrame, right: DataFrame, left_key: str, right_key: str, needed: int,
+                  max_km: float, left_coords: tuple[str, str], right_coords: tuple[str, str],
+                  steps: int) -> tuple[DataFrame, float]:
+    """Per left key in a dense enough area, a radius that surely holds its ``needed`` nearest right keys.
+
+    Right keys are counted in blocks of two cells a side, in grids of halving cell width.  Each
+    point has a block in which it is half a cell or more from every face and at most one and a
+    half cells, so the smallest such block with enough keys bounds the distance to them.
+    Also returns the least radius; all others are that one doubled.
+    """
+    widths = [cell_width(max_km / 2 ** i) for i in range(steps, 1, -1)]
+    spans = [2 * EARTH_RADIUS_KM * math.asin(min(1.0, 1.5 * math.sqrt(3.0) * w / 2)) for w in widths]
+    least = max(span / 2 ** i for i, span in enumerate(spans)) * (1 + 1e-9)
+    grids = F.explode(F.array(*[F.struct(F.lit(w).alias("w"), F.lit(least * 2 ** i).alias("_reach"))
+                                for i, w in enumerate(widths) if least * 2 ** i < max_km])).alias("_grid")
+
+    def cells(side: DataFrame, key: str, coords: tuple[str, str], shift: float) -> DataFrame:
+        units = [c.alias(n) for c, n in zip(unit_vector(*coords), _UNIT)]
+        return side.where(is_located(*coords)).select(key, *units).select("*", grids).select(
+            key, "_grid._reach", *[F.floor(F.col(u) / F.col("_grid.w") - shift).cast("bigint").alias(n)
+                                   for u, n in zip(_UNIT, _CELL)])
+    # One row per key, so that none counts twice in a block.
+    single = right.groupBy(right_key).agg(F.min(F.struct(*right_coords)).alias("_p")).select(right_key, "_p.*")
+    around = F.explode(F.array(*[F.struct(*[(F.col(n) - d).alias(n) for n, d in zip(_CELL, offset)])
+                                 for offset in itertools.product((0, 1), repeat=3)])).alias("_block")
+    full = (cells(single, right_key, right_coords, 0.0).groupBy("_reach", *_CELL).agg(F.count(F.lit(1)).alias("_n"))
+            .select("_reach", "_n", around).select("_reach", "_n", "_block.*")
+            .groupBy("_reach", *_CELL).agg(F.sum("_n").alias("_n")).where(F.col("_n") >= needed).drop("_n"))
+    return (cells(left, left_key, left_coords, 0.5).join(full, ["_reach", *_CELL])
+            .groupBy(left_key).agg(F.min("_reach").alias("_reach"))), least
+
+
 def nearest_within(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                    max_km: float, k: int, left_coords: tuple[str, str],
-                   right_coords: tuple[str, str], levels: tuple[float, ...] = (1 / 16, 1 / 4, 1.0),
+                   right_coords: tuple[str, str], steps: int = 8,
                    exclude_self: bool = False, distance_col: str = "distance_km",
                    rank_col: str = "rank") -> DataFrame:
     """The ``k`` nearest right keys within ``max_km`` of every left key.
 
     Distance between two keys is the least over their rows.  Ranks run 1..k by
-    distance, ties to the smaller right key.  Levels are fractions of
-    ``max_km``; a left key whose k-th candidate lies within the level's radius
-    is final, since every closer point is already a candidate there.
-    Returns (left_key, rank, right_key, distance) for final rows only.
+    distance, ties to the smaller right key.  Each left key searches only as far as the
+    density around it requires, in ``steps`` halvings of ``max_km``.  Of right keys at one
+    position only the smallest that can still rank are compared.
+    Returns (left_key, rank, right_key, distance).
     """
+    needed = k + 1 if exclude_self else k
+    at_position = Window.partitionBy(*right_coords).orderBy(right_key)
+    right = cut_lineage(right.where(is_located(*right_coords)).select(right_key, *right_coords).distinct()
+                        .withColumn("_at", F.row_number().over(at_position)).where(F.col("_at") <= needed).drop("_at"))
+    radii, least = _search_radii(left, right, left_key, right_key, needed, max_km, left_coords, right_coords, steps)
+    searching = cut_lineage(left.join(radii, left_key, "left").select(
+        left_key, *left_coords, F.coalesce("_reach", F.lit(float(max_km))).alias("_reach")))
+    pairs = within_row_radius(searching, right, "_reach", left_coords, right_coords, distance_col,
+                              base_km=least, ratio=2.0)
+    if exclude_self:
+        pairs = pairs.where(F.col(left_key) != F.col(right_key))
+    if k == 1:
+        nearest = pairs.groupBy(left_key).agg(F.min(F.struct(distance_col, right_key)).alias("_best"))
+        return nearest.select(left_key, F.lit(1).alias(rank_col), f"_best.{right_key}", f"_best.{distance_col}")
     order = Window.partitionBy(left_key).orderBy(F.col(distance_col), F.col(right_key))
-    pending = left
-    results = []
-    radii = sorted({min(max_km, max_km * f) for f in levels} | {max_km})
-    for i, radius in enumerate(radii):
-        pairs = within_radius(pending, right, radius, left_coords, right_coords, distance_col)
-        if exclude_self:
-            pairs = pairs.where(F.col(left_key) != F.col(right_key))
-        # Least distance per (left, right) key, then the k best per left key; the
-        # rank filter lets Spark keep only k rows per key before the shuffle.
-        best = (pairs.groupBy(left_key, right_key).agg(F.min(distance_col).alias(distance_col))
-                .withColumn(rank_col, F.row_number().over(order))
-                .where(F.col(rank_col) <= k)
-                .select(left_key, F.col(rank_col).cast("int").alias(rank_col), right_key, distance_col))
-        if i == len(radii) - 1:
-            results.append(best)
-            break
-        best = cut_lineage(best)
-        done_keys = best.where(F.col(rank_col) == k).select(left_key)
-        results.append(best.join(done_keys, left_key, "left_semi"))
-        pending = cut_lineage(pending.join(done_keys, left_key, "left_anti"))
-    out = results[0]
-    for part in results[1:]:
-        out = out.unionByName(part)
-    return out
+    # The rank filter lets Spark keep only k rows per key before the shuffle.
+    return (pairs.groupBy(left_key, right_key).agg(F.min(distance_col).alias(distance_col))
+            .withColumn(rank_col, F.row_number().over(order)).where(F.col(rank_col) <= k)
+            .select(left_key, F.col(rank_col).cast("int").alias(rank_col), right_key, distance_col))
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:

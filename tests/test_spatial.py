@@ -83,6 +83,29 @@ def test_nearest_within_equals_brute_force(spark, pts):
     assert got == sorted(expected)
 
 
+@pytest.mark.parametrize("k", [1, 4])
+def test_nearest_within_beside_a_crowd(spark, k):
+    # 2,000 ids at one position, some around it, and rows that see the crowd only from afar.
+    rng = random.Random(7)
+    crowd = [(i, 48.0, 2.0) for i in range(100, 2100)]
+    around = [(i, 48.0 + rng.gauss(0, 0.02), 2.0 + rng.gauss(0, 0.02)) for i in range(60)]
+    known = crowd + around + [(3, 48.3, 2.0), (2500, None, 2.0)]
+    asked = [(1, 48.0, 2.0), (2, 48.001, 2.0), (3, 48.2, 2.0), (4, 48.0, 2.33), (5, 50.0, 2.0), (6, None, None),
+             (7, 48.01, 1.99), (7, 48.2, 2.1)]
+    left = spark.createDataFrame(asked, "a long, alat double, alon double")
+    right = spark.createDataFrame(known, "b long, blat double, blon double")
+    got = sorted(tuple(r) for r in spatial.nearest_within(
+        left, right, "a", "b", 25.0, k, ("alat", "alon"), ("blat", "blon")).select("a", "rank", "b").collect())
+    least = {}
+    for a, alat, alon in asked:
+        for b, blat, blon in known:
+            if alat is not None and blat is not None and hav(alat, alon, blat, blon) <= 25.0:
+                least[a, b] = min(least.get((a, b), 99.0), hav(alat, alon, blat, blon))
+    expected = [(a, i + 1, b) for a in range(1, 8)
+                for i, (_, b) in enumerate(sorted((d, b) for (x, b), d in least.items() if x == a)[:k])]
+    assert got == expected
+
+
 def test_connected_components(spark):
     rng = random.Random(11)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(1000, 1001), (1001, 1002)]
