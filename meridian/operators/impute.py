@@ -11,11 +11,13 @@ purpose, as a separate operator).
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.functions.geo import is_located
+from meridian.operators.circles import medians_around
 from meridian.operators.neighbourhood import CROWDED, FEW, dense_median, most_pairs_in_a_cell
 from meridian.operators.rollup import exact_median
 from meridian.operators.spatial import within_radius
@@ -23,6 +25,8 @@ from meridian.session import cut_lineage
 
 PRICE = "representative_nightly_price"
 DEFAULT_RADIUS_KM = 10.0
+# Pairs of places in a grid cell that one task may compare.
+MOST_COMPARED = 50_000_000_000
 
 
 def attach_coordinates(medians: DataFrame, place: DataFrame) -> DataFrame:
@@ -55,25 +59,35 @@ def donor_pairs(located: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> Dat
     return pairs.select("unfilled_place_id", "donor_place_id", "donor_price", "distance_km")
 
 
-def neighbour_median(located: DataFrame, radius_km: float = DEFAULT_RADIUS_KM, crowded: int = CROWDED,
+def _medians(recipients: DataFrame, donors: DataFrame, radii: Sequence[float]) -> DataFrame:
+    """(id, radius, median, n) of the donors' prices at each radius."""
+    asking = recipients.select(F.col("unfilled_place_id").alias("id"), F.col("_ulat").alias("lat"), F.col("_ulon").alias("lon"),
+                               F.explode(F.array(*(F.lit(float(r)) for r in radii))).alias("radius"))
+    priced = donors.select(F.col("donor_price").alias("price"), F.col("_dlat").alias("lat"), F.col("_dlon").alias("lon"))
+    return medians_around(asking, priced, radii)
+
+
+def neighbour_median(located: DataFrame, radius_km: float = DEFAULT_RADIUS_KM, crowded: int = MOST_COMPARED,
                      few: int = FEW) -> DataFrame:
     """Median donor price over in-range pairs, per recipient id with any donor.
 
-    Where cells may hold more than ``crowded`` pairs, prices are counted per grid cell
-    instead of pairing places (see ``neighbourhood``).  Ids whose rows lie in several
-    positions take all their pairs together; those few are paired in any case.
+    The places around a grid cell are compared in one task (see ``circles``).  Where cells may
+    hold more than ``crowded`` pairs, prices are counted per grid cell instead (see
+    ``neighbourhood``).  Ids whose rows lie in several positions take all their pairs
+    together; those few are then paired.
     """
     recipients, donors = _recipients(located), _donors(located)
     here, there = ("_ulat", "_ulon"), ("_dlat", "_dlon")
     if most_pairs_in_a_cell(recipients, donors, radius_km, here, there) <= crowded:
-        return _pair_median(donor_pairs(located, radius_km))
+        return _medians(recipients, donors, [radius_km]).select(
+            F.col("id").alias("unfilled_place_id"), F.col("median").alias("unfilled_representative_nightly_price"))
     place = F.struct(F.col("_ulat").alias("lat"), F.col("_ulon").alias("lon"))
     spread = cut_lineage(recipients.where(is_located(*here)).groupBy("unfilled_place_id")
                          .agg(F.min(place).alias("first"), F.max(place).alias("last")))
     single = spread.where(F.col("first") == F.col("last")).select(F.col("unfilled_place_id").alias("id"), "first.*")
     moved = recipients.join(spread.where(F.col("first") != F.col("last")), "unfilled_place_id", "left_semi")
     prices = donors.select(F.col("donor_price").alias("price"), F.col("_dlat").alias("dlat"), F.col("_dlon").alias("dlon"))
-    counted = dense_median(single, prices, radius_km, crowded, few).select(
+    counted = dense_median(single, prices, radius_km, min(crowded, CROWDED), few).select(
         F.col("id").alias("unfilled_place_id"), F.col("median").alias("unfilled_representative_nightly_price"))
     return counted.unionByName(_pair_median(within_radius(moved, donors, radius_km, here, there)))
 
