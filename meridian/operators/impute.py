@@ -125,16 +125,10 @@ def nearest_priced(located: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) ->
 
 
 def radius_sweep(located: DataFrame, radii=(5.0, 10.0, 25.0)) -> DataFrame:
-    """Neighbour medians and pair counts at several radii from one join at the widest."""
-    radii = sorted(float(r) for r in radii)
-    pairs = donor_pairs(located, radii[-1])
-    per_radius = pairs.select(
-        "unfilled_place_id", "donor_price",
-        F.explode(F.filter(F.array(*[F.lit(r) for r in radii]),
-                           lambda r: F.col("distance_km") <= r)).alias("radius_km"))
-    return (per_radius.groupBy("unfilled_place_id", "radius_km")
-            .agg(exact_median("donor_price").alias("neighbour_price"),
-                 F.count(F.lit(1)).alias("n_pairs")))
+    """Neighbour medians and pair counts at several radii."""
+    return _medians(_recipients(located), _donors(located), radii).select(
+        F.col("id").alias("unfilled_place_id"), F.col("radius").alias("radius_km"),
+        F.col("median").alias("neighbour_price"), F.col("n").alias("n_pairs"))
 
 
 def iterative_fill(medians: DataFrame, located: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
