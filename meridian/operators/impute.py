@@ -20,7 +20,7 @@ from meridian.functions.geo import is_located
 from meridian.operators.circles import medians_around
 from meridian.operators.neighbourhood import CROWDED, FEW, dense_median, most_pairs_in_a_cell
 from meridian.operators.rollup import exact_median
-from meridian.operators.spatial import within_radius
+from meridian.operators.spatial import nearest_within, within_radius
 from meridian.session import cut_lineage
 
 PRICE = "representative_nightly_price"
@@ -114,14 +114,12 @@ def fallback_fill(medians: DataFrame, neighbours: DataFrame) -> DataFrame:
 
 def nearest_priced(located: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
     """Closest donor id within the radius per recipient id, ties to the smaller id."""
-    best = (donor_pairs(located, radius_km)
-            .groupBy("unfilled_place_id", "donor_place_id")
-            .agg(F.min("distance_km").alias("d"), F.first("donor_price").alias("p"))
-            .groupBy("unfilled_place_id")
-            .agg(F.min(F.struct("d", "donor_place_id", "p")).alias("b")))
-    return best.select(F.col("unfilled_place_id").alias("place_id"),
-                       F.col("b.donor_place_id").alias("nearest_place_id"),
-                       F.col("b.p").alias("nearest_price"), F.col("b.d").alias("distance_km"))
+    recipients, donors = _recipients(located), _donors(located)
+    nearest = nearest_within(recipients, donors, "unfilled_place_id", "donor_place_id", radius_km, 1,
+                             ("_ulat", "_ulon"), ("_dlat", "_dlon"))
+    return nearest.join(donors.select("donor_place_id", "donor_price").distinct(), "donor_place_id").select(
+        F.col("unfilled_place_id").alias("place_id"), F.col("donor_place_id").alias("nearest_place_id"),
+        F.col("donor_price").alias("nearest_price"), "distance_km")
 
 
 def radius_sweep(located: DataFrame, radii=(5.0, 10.0, 25.0)) -> DataFrame:
