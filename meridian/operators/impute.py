@@ -132,44 +132,29 @@ def radius_sweep(located: DataFrame, radii=(5.0, 10.0, 25.0)) -> DataFrame:
 def iterative_fill(medians: DataFrame, located: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
     """Repeat the neighbour fill, letting filled places donate, until a pass adds nothing.
 
-    The in-range pairs between unpriced rows and all located rows are found
-    once, reduced to (recipient id, candidate id, pair count) and
-    checkpointed.  A place still unpriced before pass k had no priced
-    neighbour before pass k-1 (or it would have been filled), so its in-range
-    priced neighbours at pass k are exactly the places priced at pass k-1.
-    Each pass therefore joins the weights with the previous pass's fills
-    only, and its cost follows the frontier, not everything priced so far.
+    A place still unpriced before pass k had no priced neighbour before pass k-1 (or it
+    would have been filled), so its priced neighbours at pass k are exactly the places
+    priced at pass k-1.  Each pass therefore searches only those, and only for places that
+    are still unpriced.
     Returns (place_id, price, pass) per median row; pass is 0 for subtree
     prices and NULL for ids never priced.
     """
-    recipients = _recipients(located)
-    everyone = located.select(F.col("place_id").alias("candidate_id"),
-                              F.col("latitude").alias("_dlat"), F.col("longitude").alias("_dlon"))
-    weights = cut_lineage(
-        within_radius(recipients, everyone, radius_km, ("_ulat", "_ulon"), ("_dlat", "_dlon"))
-        .where(F.col("unfilled_place_id") != F.col("candidate_id"))
-        .groupBy("unfilled_place_id", "candidate_id").agg(F.count(F.lit(1)).alias("n")))
-    frontier = cut_lineage(medians.where(F.col(PRICE).isNotNull()).select(
-        F.col("place_id").alias("candidate_id"), F.col(PRICE).alias("cprice")))
+    located = cut_lineage(located)
+    unpriced, frontier = located.where(F.col(PRICE).isNull()), located.where(F.col(PRICE).isNotNull())
     added = None
     for k in itertools.count(1):
-        # The frontier is small: joining it first leaves few rows for the anti-join.
-        active = weights.join(frontier, "candidate_id")
-        if added is not None:
-            active = active.join(added.select("unfilled_place_id"), "unfilled_place_id", "left_anti")
-        filled = cut_lineage(
-            active
-            .groupBy("unfilled_place_id")
-            .agg(exact_median("cprice", "n").alias("fill"))
-            .withColumn("pass", F.lit(k)))
+        left = unpriced if added is None else unpriced.join(added.select("place_id"), "place_id", "left_anti")
+        filled = cut_lineage(neighbour_median(left.unionByName(frontier), radius_km).select(
+            F.col("unfilled_place_id").alias("place_id"), F.col("unfilled_representative_nightly_price").alias("fill"),
+            F.lit(k).alias("pass")))
         if filled.isEmpty():
             break
         added = filled if added is None else added.unionByName(filled)
-        frontier = filled.select(F.col("unfilled_place_id").alias("candidate_id"), F.col("fill").alias("cprice"))
+        frontier = unpriced.drop(PRICE).join(filled.select("place_id", F.col("fill").alias(PRICE)), "place_id")
     out = medians.select("place_id", F.col(PRICE).alias("price"),
                          F.when(F.col(PRICE).isNotNull(), F.lit(0)).alias("_p0"))
     if added is not None:
-        out = out.join(added.withColumnRenamed("unfilled_place_id", "place_id"), "place_id", "left")
+        out = out.join(added, "place_id", "left")
         return out.select("place_id", F.coalesce("price", "fill").alias(PRICE),
                           F.coalesce("_p0", "pass").cast("int").alias("pass"))
     return out.select("place_id", F.col("price").alias(PRICE), F.col("_p0").cast("int").alias("pass"))
