@@ -26,11 +26,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.operators.circles import medians_around
 from meridian.operators.hierarchy import ancestor_closure
 from meridian.operators.impute import (DEFAULT_RADIUS_KM, PRICE, attach_coordinates, fallback_fill,
                                        fill_audit, neighbour_median)
 from meridian.operators.rollup import subtree_median
-from meridian.operators.spatial import within_radius
 from meridian.session import cut_lineage
 from meridian.sources.files import FileTable
 
@@ -95,8 +95,9 @@ def refreshed_prices(place: DataFrame, hotel: DataFrame, medians: DataFrame, cha
     current = medians.select("place_id", PRICE).join(above, "place_id", "left_anti").unionByName(fresh)
     located = cut_lineage(attach_coordinates(current, place))
     unpriced = located.where(F.col(PRICE).isNull()).select("place_id", "latitude", "longitude")
-    sources = attach_coordinates(moved, place).select(F.col("latitude").alias("_mlat"), F.col("longitude").alias("_mlon")).distinct()
-    near = within_radius(unpriced, sources, radius_km, ("latitude", "longitude"), ("_mlat", "_mlon")).select("place_id")
+    sources = attach_coordinates(moved, place).select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")).distinct()
+    near = medians_around(unpriced.toDF("id", "lat", "lon").withColumn("radius", F.lit(float(radius_km))),
+                          sources.withColumn("price", F.lit(0.0)), [radius_km]).select(F.col("id").alias("place_id"))
     concerned = cut_lineage(near.unionByName(moved.select("place_id")).distinct())
     asking = located.join(concerned, "place_id", "left_semi").where(F.col(PRICE).isNull())
     neighbours = neighbour_median(asking.unionByName(located.where(F.col(PRICE).isNotNull())), radius_km)
