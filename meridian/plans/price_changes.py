@@ -143,11 +143,12 @@ def place_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def places_of_changed_hotels(old: DataFrame, new: DataFrame) -> DataFrame:
     """Places, before or after, of the hotels whose (place, price) rows differ between two hotel tables."""
-    rows = old.select("hotel_id", "place_id", "nightly_price", F.lit(-1).alias("n")).unionByName(
-        new.select("hotel_id", "place_id", "nightly_price", F.lit(1).alias("n")))
-    changed = (rows.groupBy("hotel_id", "place_id", "nightly_price").agg(F.sum("n").alias("n"))
-               .where(F.col("n") != 0).select("hotel_id").distinct())
-    return rows.where(F.col("place_id").isNotNull()).join(changed, "hotel_id", "left_semi").select("place_id").distinct()
+    rows = cut_lineage(old.select("hotel_id", "place_id", "nightly_price", F.lit(-1).alias("n")).unionByName(
+        new.select("hotel_id", "place_id", "nightly_price", F.lit(1).alias("n"))).where(F.col("hotel_id").isNotNull()))
+    counts = rows.groupBy("hotel_id", "place_id", "nightly_price").agg(F.sum("n").alias("n"))
+    changed = F.max(F.col("n") != 0).over(Window.partitionBy("hotel_id"))
+    return (counts.withColumn("_changed", changed).where(F.col("_changed") & F.col("place_id").isNotNull())
+            .select("place_id").distinct())
 
 
 def refresh_medians(medians: FileTable, place: DataFrame, hotel: DataFrame, changed_places: DataFrame) -> None:
@@ -175,9 +176,10 @@ def subtree_median_refresh(spark: SparkSession, data_dir: str, last_load: dateti
     if not medians.exists():
         first = subtree_median(ancestor_closure(place), merge_latest(hotel, before))
         medians.replace(first.select("place_id", PRICE, F.lit(True).alias("recomputed")))
-    heard_of = feed.where(F.col("received_at") >= F.lit(last_load)).select("hotel_id").distinct()
-    candidates = hotel.join(heard_of, "hotel_id", "left_semi")
-    changed = places_of_changed_hotels(merge_latest(candidates, before), merge_latest(candidates, now))
+    heard_of = cut_lineage(feed.where(F.col("received_at") >= F.lit(last_load)).select("hotel_id").distinct())
+    candidates = cut_lineage(hotel.join(heard_of, "hotel_id", "left_semi").select(*hotel.columns))
+    changed = places_of_changed_hotels(*(merge_latest(candidates, latest.join(heard_of, "hotel_id", "left_semi"))
+                                         for latest in (before, now)))
     refresh_medians(medians, place, merge_latest(hotel, now), changed)
     return medians.read()
 

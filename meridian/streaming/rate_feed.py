@@ -20,11 +20,10 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.prices import parse_price_text
-from meridian.operators.quality import latest_rows
 from meridian.operators.rollup import exact_median
 from meridian.plans.enrichment import enrichment_stages, load_batch, refreshed_prices
 from meridian.plans.pricing import near_pairs_sql
@@ -70,13 +69,15 @@ def merge_latest(hotel: DataFrame, latest: DataFrame) -> DataFrame:
     price of its latest observation and that observation's time.  Feed
     hotels absent from ``hotel`` add nothing.
     """
-    ids = latest.select("hotel_id")
-    untouched = hotel.join(ids, "hotel_id", "left_anti")
-    current = latest_rows(hotel.join(ids, "hotel_id", "left_semi"), "hotel_id")
-    replaced = current.join(latest, "hotel_id").select(
-        "hotel_id", "place_id", F.col("price").alias("nightly_price"), "hotel_name", "star_rating",
-        F.col("observed_at").alias("updated_at"))
-    return untouched.select(*hotel.columns).unionByName(replaced.select(*hotel.columns))
+    # One pass: each hotel's rows meet its observation once, and the latest of them takes it.
+    known = latest.select("hotel_id", F.lit(True).alias("_observed"), F.col("price").alias("_price"),
+                          F.col("observed_at").alias("_at"))
+    newest = F.row_number().over(Window.partitionBy("hotel_id").orderBy(F.col("updated_at").desc()))
+    rows = hotel.join(known, "hotel_id", "left").withColumn("_rank", newest)
+    merged = {"nightly_price": "_price", "updated_at": "_at"}
+    return rows.where(F.col("_observed").isNull() | (F.col("_rank") == 1)).select(*(
+        F.when(F.col("_observed"), F.col(merged[c])).otherwise(F.col(c)).alias(c) if c in merged else F.col(c)
+        for c in hotel.columns))
 
 
 def late_updates(feed: DataFrame, threshold_seconds: int = 3600) -> DataFrame:

@@ -102,3 +102,15 @@ def test_merge_latest_replaces_all_rows_of_updated_hotels(spark):
     got = sorted(tuple(r) for r in rate_feed.merge_latest(hotel, latest).collect())
     assert got == [(100, 2, None, "A2", 4, at(50)), (200, 3, 7.0, "B", None, at(0)),
                    (200, 3, 7.0, "B", None, at(0))]
+
+
+def test_merge_latest_takes_one_pass(spark, tmp_path):
+    # Put together from several joins, its rows could not be grouped by hotel again on large tables.
+    schema = "hotel_id long, place_id long, nightly_price double, hotel_name string, star_rating int, updated_at timestamp"
+    spark.createDataFrame([(1, 1, 5.0, "A", 3, at(0)), (1, 2, 6.0, "A", 3, at(1)), (None, 1, 7.0, "B", 3, at(0)),
+                           (None, 1, 7.0, "B", 3, at(0))], schema).write.parquet(f"{tmp_path}/hotel")
+    spark.createDataFrame([(1, 9, 8.0, at(50))], rate_feed.LATEST_SCHEMA).write.parquet(f"{tmp_path}/latest")
+    merged = rate_feed.merge_latest(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("hotel", "latest")))
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("Relation ["), plan.count("Union")) == (2, 0)
+    assert sorted((r.place_id, r.nightly_price) for r in merged.collect()) == [(1, 7.0), (1, 7.0), (2, 8.0)]
