@@ -46,7 +46,7 @@ def start_subtree_medians(feed: DataFrame, place: DataFrame, hotel: DataFrame, h
     closure = cut_lineage(ancestor_closure(place))
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
     for table, first in ((hotels, lambda: hotel), (counts, lambda: price_counts(hotel)),
-                         (medians, lambda: subtree_median_of_counts(closure, price_counts(hotel)))):
+                         (medians, lambda: subtree_median_of_counts(closure, summed(counts.read())))):
         if not table.exists():
             table.replace(first())
 
@@ -57,7 +57,8 @@ def start_subtree_medians(feed: DataFrame, place: DataFrame, hotel: DataFrame, h
         ids = batch.select("hotel_id")
         before = cut_lineage(hotels.read_for(ids).join(ids, "hotel_id", "left_semi").select(*hotel.columns))
         after = cut_lineage(merge_latest(before, batch))
-        change = summed(price_counts(after).unionByName(price_counts(before).withColumn("n", -F.col("n"))))
+        gone, come = (rows.select("place_id", "nightly_price", F.lit(n).cast("bigint").alias("n")) for rows, n in ((before, -1), (after, 1)))
+        change = summed(gone.unionByName(come).where(F.col("place_id").isNotNull() & F.col("nightly_price").isNotNull()))
         if len(counts.manifest().layers) >= MOST_LAYERS:
             counts.replace(summed(counts.read()))
         counts.append(change, token=f"{stream}-batch{batch_id}")
@@ -70,10 +71,14 @@ def start_subtree_medians(feed: DataFrame, place: DataFrame, hotel: DataFrame, h
 
 
 def subtree_median_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subtree medians after the whole feed, each micro-batch applied to the price counts."""
+    """Subtree medians after the whole feed, each micro-batch applied to the price counts.
+
+    What has arrived is one micro-batch, in however many files: almost any batch reaches the
+    large places, whose medians cost the same for few new prices as for many.
+    """
     hotels = FileTable(spark, scratch_path(spark, "counted-hotels"), HOTEL_SCHEMA, key="hotel_id")
     counts = FileTable(spark, scratch_path(spark, "price-counts"), COUNTS_SCHEMA)
     medians = FileTable(spark, scratch_path(spark, "streamed-medians"), MEDIANS_SCHEMA)
-    start_subtree_medians(read_feed(spark, data_dir, 1), read_table(spark, data_dir, "place"), read_table(spark, data_dir, "hotel"),
+    start_subtree_medians(read_feed(spark, data_dir), read_table(spark, data_dir, "place"), read_table(spark, data_dir, "hotel"),
                           hotels, counts, medians, scratch_path(spark, "medians-checkpoint"))
     return medians.read()

@@ -13,6 +13,7 @@ from meridian.plans.enrichment import enrichment_stages, refreshed_prices
 from meridian.session import scratch_path
 from meridian.sources.files import FileTable
 from meridian.sources.tables import HOTEL_SCHEMA, PLACE_SCHEMA, RATE_UPDATE_SCHEMA, read_table
+from meridian.streaming import median_feed
 from meridian.streaming.median_feed import start_subtree_medians
 from meridian.streaming.rate_feed import latest_by_hotel, merge_latest
 
@@ -44,6 +45,18 @@ def test_streamed_counts_equal_subtree_medians(spark, tmp_path):
     assert len(tables[0].read_for(spark.createDataFrame([(3,)], "hotel_id bigint")).inputFiles()) < len(tables[0].read().inputFiles())
 
 
+def test_waiting_feed_files_are_one_micro_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(median_feed, "scratch_path", lambda _, name: f"{tmp_path}/{name}")
+    place = spark.createDataFrame([(1, "/1/", 0.0, 0.0, "city", None, None, "p", DAY), (2, "/1/2/", 0.0, 0.0, "city", None, None, "p", DAY)], PLACE_SCHEMA)
+    hotel = spark.createDataFrame([(h, 1 + h % 2, 10.0 * h, "h", 3, DAY) for h in range(1, 8)], HOTEL_SCHEMA)
+    feed = spark.createDataFrame([(i, 1 + i % 5, str(i), "api", DAY + timedelta(hours=i), DAY) for i in range(12)], RATE_UPDATE_SCHEMA)
+    for rows_of, name in ((place, "place"), (hotel, "hotel"), (feed.repartition(4), "hotel_rate_update")):
+        rows_of.write.parquet(f"{tmp_path}/data/{name}.parquet")
+    medians = median_feed.subtree_median_stream(spark, f"{tmp_path}/data")
+    assert rows(medians) == rows(subtree_median(ancestor_closure(place), merge_latest(hotel, latest_by_hotel(feed))))
+    assert [p.name for p in (tmp_path / "medians-checkpoint" / "commits").iterdir() if p.name.isdigit()] == ["0"]
+
+
 def test_refresh_equals_full_run_and_leaves_the_rest(spark, data_root):
     place, hotel = (read_table(spark, f"{data_root}/sf0.001", name) for name in ("place", "hotel"))
     before = enrichment_stages(place, hotel)
