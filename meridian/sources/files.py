@@ -10,7 +10,7 @@ deletes the files being read, and a failed overwrite leaves a half-written table
 
 **Changes.**  An upsert writes its batch only.  The manifest notes on which key columns the
 layer replaces what lies below it, and readers leave out rows that a later layer replaces.
-Once layers pile up they are merged (``compact``).  A table with a ``key`` keeps its rows in
+Once layers pile up the newest are merged (``compact``); an older layer far larger than they are stays as it is.  A table with a ``key`` keeps its rows in
 groups by a hash of it, so merging reads and writes only groups that hold changed keys.
 
 **Writers.**  A version gets the number after its predecessor's, and a number can be
@@ -279,22 +279,41 @@ class FileTable:
             batch = batch.select(*(F.col(f.name).cast(f.dataType) for f in self._scan(self._paths(layers[0])).schema))
         layer = Layer(self._write(batch), replaces)
         version = self._publish(lambda now: replace(now, layers=(*now.layers, layer)), token, notes)
-        if len(self.manifest(version).layers) > MOST_LAYERS:
-            version = self.compact() or version
+        number = len(self.manifest(version).layers)
+        if number > MOST_LAYERS and number % MOST_LAYERS == 1:  # of loads that overlap in time, one merges
+            version = self.compact(newest=True) or version
         return version
 
-    def compact(self) -> str | None:
-        """Merge the layers; the table's rows stay the same.
+    def _first_to_merge(self, layers: tuple[Layer, ...]) -> int:
+        """The layer from which on newer ones are merged, so that many small loads don't rewrite a large table.
+
+        Older layers stay as they are if they are more than twice as large as all newer ones together.
+        """
+        if self.key is not None or len(layers) < 2:
+            return 0
+        size = lambda number: fs.size(self.spark, f"{self.location}/data/{layers[number].folder}")
+        first = len(layers) - 2
+        total = size(first) + size(first + 1)
+        while first and (older := size(first - 1)) <= 2 * total:
+            first, total = first - 1, total + older
+        return first if len({layer.replaces for layer in layers[first:]}) == 1 else 0
+
+    def compact(self, newest: bool = False) -> str | None:
+        """Merge the layers, or only the ``newest``; the table's rows stay the same.
 
         In a table with a ``key``, groups without changed keys are neither read nor written.
         Layers that others add meanwhile are kept on top.  Returns None if another writer
         replaced or merged the layers first.
         """
         merged = self.manifest().layers
-        kept, rewritten = self._split(merged)
-        if len(rewritten) < 2 and not any(layer.replaces for layer in rewritten):
-            return None
-        base = (*kept, self._write_base(self._merged(rewritten)))
+        first = self._first_to_merge(merged) if newest else 0
+        if first:  # together they replace what each of them did
+            base = (*merged[:first], Layer(self._write(self._merged(merged[first:])), merged[first].replaces))
+        else:
+            kept, rewritten = self._split(merged)
+            if len(rewritten) < 2 and not any(layer.replaces for layer in rewritten):
+                return None
+            base = (*kept, self._write_base(self._merged(rewritten)))
 
         def change(now: Manifest) -> Manifest | None:
             if now.layers[:len(merged)] != merged:

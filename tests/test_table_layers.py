@@ -55,6 +55,18 @@ def test_small_upsert_writes_only_its_batch(spark):
     assert table.read().count() == 200_000 and table.read().where("id = 5").first().price == 0.5
 
 
+def test_many_small_loads_never_rewrite_a_large_table(spark):
+    table = FileTable(spark, scratch_path(spark, "loads"), SCHEMA)
+    table.replace(spark.range(50_000).selectExpr("id", "'a' AS kind", "id * 1D AS price"))
+    large = table.manifest().layers[0]
+    for number in range(20):
+        table.upsert(spark.createDataFrame([(number, "b", 1.0), (number + 1, "b", float(number)), (None, "b", 0.0)], SCHEMA), ["id"])
+        assert table.manifest().layers[0] == large and len(table.manifest().layers) <= MOST_LAYERS
+    changed = [(r.id, r.price) for r in table.read().where("kind = 'b'").collect()]
+    assert sorted(changed, key=str) == sorted([*((i, 1.0) for i in range(20)), (20, 19.0), *[(None, 0.0)] * 20], key=str)
+    assert table.read().count() == 50_020
+
+
 def test_merging_leaves_files_without_changed_keys_alone(spark):
     table = FileTable(spark, scratch_path(spark, "groups"), SCHEMA, key="id", groups=32)
     table.replace(spark.range(10_000).selectExpr("id", "'a' AS kind", "1.0 AS price"))
