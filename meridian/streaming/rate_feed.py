@@ -144,10 +144,12 @@ def start_latest_prices(feed: DataFrame, latest: FileTable, checkpoint: str,
         batch = batch.select("hotel_id", "update_id", "price", "observed_at")
         latest.upsert(batch, ["hotel_id"])
         if hotel is not None and merged is not None:
-            if not merged.exists():
-                merged.replace(hotel)
-            updated = cut_lineage(hotel.join(batch.select("hotel_id"), "hotel_id", "left_semi").select(*hotel.columns))
-            merged.upsert(merge_latest(updated, batch), ["hotel_id"])
+            updated = hotel.join(batch.select("hotel_id"), "hotel_id", "left_semi").select(*hotel.columns)
+            if merged.exists():
+                updated = cut_lineage(updated)
+                merged.upsert(merge_latest(updated, batch), ["hotel_id"])
+            else:  # the first batch writes the whole table, once
+                merged.replace(merge_latest(hotel, batch))
             if on_merged is not None:
                 on_merged(merged.read(), updated.where(F.col("place_id").isNotNull()).select("place_id").distinct())
 

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from meridian.sources.files import FileTable
-from meridian.sources.tables import RATE_UPDATE_SCHEMA
+from meridian.sources.tables import HOTEL_SCHEMA, RATE_UPDATE_SCHEMA
 from meridian.streaming import rate_feed
 
 T = dt.datetime(2026, 10, 1, 12, 0, 0)
@@ -59,6 +59,19 @@ def test_latest_survives_restart(spark, feed_dir, tmp_path):
     assert got == {100: (2, 12.5), 200: (3, None), 300: (5, None), 999: (8, None)}
 
 
+def test_first_batch_writes_the_hotel_table_once(spark, feed_dir, tmp_path):
+    hotel = spark.createDataFrame([(100, 1, 5.0, "A", 3, at(-9)), (100, 2, 5.0, "A", 3, at(-8)), (400, 3, 6.0, "D", 4, at(-9))],
+                                  HOTEL_SCHEMA)
+    merged, places = FileTable(spark, str(tmp_path / "merged"), HOTEL_SCHEMA), []
+    for rows, name, versions in ((FIRST, "a", 1), (SECOND, "b", 2)):
+        deliver(spark, feed_dir, rows, name)
+        rate_feed.start_latest_prices(stream(spark, feed_dir), FileTable(spark, str(tmp_path / "latest")), str(tmp_path / "cp"),
+                                      hotel, merged, lambda _, changed: places.append(sorted(r.place_id for r in changed.collect())))
+        assert len(merged.versions()) == versions
+        assert sorted((r.hotel_id, r.place_id, r.nightly_price) for r in merged.read().collect()) == [(100, 2, 12.5), (400, 3, 6.0)]
+    assert places == [[1, 2], [1, 2]]
+
+
 def test_dedup_late_and_rejects_survive_restart(spark, feed_dir, tmp_path):
     from pyspark.sql import functions as F
     hotel = spark.createDataFrame([(100,), (200,), (300,)], "hotel_id long")
