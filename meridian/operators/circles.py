@@ -130,20 +130,21 @@ def _search(asking: DataFrame, others: DataFrame, radii: Sequence[float], found:
     share_package(asking.sparkSession)
     radii = sorted(radii)
     widths = [cell_width(r) for r in radii]
-    units = [c.alias(n) for c, n in zip(unit_vector("lat", "lon"), _UNIT)]
+    units = unit_vector("lat", "lon")
     # Whole cells share a group, so that many sparse ones need few calls.
     group = lambda r, shift=(0, 0, 0): F.pmod(F.xxhash64(F.lit(r), *(
-        F.floor((F.col(u) + s * r) / (4 * r)) for u, s in zip(_UNIT, shift))), F.lit(GROUPS)).cast("int")
+        F.floor((u + s * r) / (4 * r)) for u, s in zip(units, shift))), F.lit(GROUPS)).cast("int")
     angle = F.least(F.col("radius") / EARTH_RADIUS_KM, F.lit(math.pi))
+    reach = F.when(F.col("radius").isNotNull(), 2 * F.sin(angle / 2) + 1e-14)
     asks = (asking.where(is_located("lat", "lon") & (F.col("radius") >= 0))
-            .select("id", "radius", *units, (2 * F.sin(angle / 2) + 1e-14).alias("reach"))
-            .withColumn("group", F.coalesce(*(F.when(F.col("reach") <= r + 1e-14, group(r)) for r in widths), group(widths[-1]))))
+            .select("id", "radius", "lat", "lon", F.coalesce(
+                *(F.when(reach <= r + 1e-14, group(r)) for r in widths), group(widths[-1])).alias("group")))
     own = Window.partitionBy("id", "radius")
     asks = asks.withColumn("state", F.when(F.min("group").over(own) != F.max("group").over(own), APART)
                            .when(F.count(F.lit(1)).over(own) > 1, TOGETHER).otherwise(ALONE))
     corners = [group(r, sides) for r in widths for sides in itertools.product((-1.001, 1.001), repeat=3)]
-    offers = (others.where(is_located("lat", "lon")).select("id", "price", *units)
-              .select("*", F.explode(F.array_distinct(F.array(*corners))).alias("group")))
+    offers = (others.where(is_located("lat", "lon"))
+              .select("id", "price", "lat", "lon", F.explode(F.array_distinct(F.array(*corners))).alias("group")))
     columns = ("id", "radius", "reach", "state", "price")
 
     def run(rows: pa.Table) -> pa.Table:
@@ -157,7 +158,10 @@ def _search(asking: DataFrame, others: DataFrame, radii: Sequence[float], found:
 
     # A set number of partitions, as the work is far larger than the rows.
     partitions = int(asking.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (asks.unionByName(offers, allowMissingColumns=True).repartition(partitions, "group").groupBy("group")
+    dealt = asks.unionByName(offers, allowMissingColumns=True).repartition(partitions, "group")
+    # What follows from the coordinates is computed where it is used, not shuffled.
+    return (dealt.select("group", "id", "radius", "state", "price", reach.alias("reach"), *(u.alias(n) for u, n in zip(units, _UNIT)))
+            .groupBy("group")
             .applyInArrow(run, f"id bigint, radius double, {found} {kind}, n bigint"))
 
 

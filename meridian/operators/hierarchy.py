@@ -51,8 +51,15 @@ def explode_ancestors(place: DataFrame) -> DataFrame:
 
 
 def ancestor_closure(place: DataFrame) -> DataFrame:
-    """Distinct (place_id, parent_place_id) pairs, the place itself included."""
-    return explode_ancestors(place).select("place_id", "parent_place_id").distinct()
+    """Distinct (place_id, parent_place_id) pairs, the place itself included.
+
+    Whole prefixes are shuffled by place and only then split into pairs.  So the pairs lie by
+    place, as a join on it needs them.
+    """
+    prefixed = place.select("place_id", path_prefix("place_id", "navigation_path").alias("_prefix"))
+    per_place = (prefixed.where(F.col("place_id").isNotNull() & (F.size("_prefix") > 0))
+                 .groupBy("place_id").agg(F.collect_set("_prefix").alias("_prefixes")))
+    return per_place.select("place_id", F.explode(F.array_distinct(F.flatten("_prefixes"))).alias("parent_place_id"))
 
 
 def distinct_pairs(place: DataFrame) -> DataFrame:

@@ -48,3 +48,11 @@ def test_edges_sizes_and_missing(spark):
     sizes = {r[0]: (r[1], r[2]) for r in subtree_size(ancestor_closure(place)).collect()}
     assert sizes == {1: (2, 1), 2: (1, 2), 3: (0, 3), 9: (1, 0), 4: (0, 2)}
     assert [tuple(r) for r in missing_ancestors(place).collect()] == [(9, 1)]
+
+
+def test_pairs_are_joined_by_place_without_another_shuffle(spark):
+    place = spark.createDataFrame([(2, "/1/2/"), (2, "/3/2/"), (2, "/1/2/"), (1, "/1/")], "place_id long, navigation_path string")
+    prices = spark.createDataFrame([(2, 5.0)], "place_id long, price double")
+    joined = ancestor_closure(place).join(prices.hint("merge"), "place_id")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted(r.parent_place_id for r in joined.collect()) == [1, 2, 3]
